@@ -1,0 +1,24 @@
+"""Plain SQL statements of what several jobs return, for testing them against DuckDB.
+
+Each ``operators/<job>.sql`` file continues the ``WITH`` list of ``clean_batches.sql``,
+which states the export batches (file dates, export order, null tokens, validation) in
+SQL over the input tables registered as views under their own names.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def available() -> list[str]:
+    folder = resources.files("ledgerline.operators")
+    return sorted(p.name[:-4] for p in folder.iterdir()
+                  if p.name.endswith(".sql") and p.name != "clean_batches.sql")
+
+
+def reference_sql(name: str) -> str:
+    """The full SQL for job ``name``: the batch prelude followed by the job's own part."""
+    folder = resources.files("ledgerline.operators")
+    prelude = (folder / "clean_batches.sql").read_text()
+    body = (folder / f"{name}.sql").read_text()
+    return prelude + "\n" + body
