@@ -113,9 +113,12 @@ def prepare_export_snapshot_rows(spark: SparkSession, tables_dir: str) -> DataFr
     return prepared_rows(_tables(spark, tables_dir))
 
 
-def validate_export_batch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rejected rows per file and key with their reason."""
-    return validate_export_batch(_tables(spark, tables_dir)).rejected
+def validate_export_batch_job(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Rejected rows per file and key with their reason, written to the quarantine table."""
+    from ledgerline.plans.store import Write
+    store = _store(spark, "quarantine", work_dir)
+    store.commit({"quarantine": Write(validate_export_batch(_tables(spark, tables_dir)).rejected)})
+    return store.read("quarantine")
 
 
 def distinct_faculties(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -208,9 +211,39 @@ def faculty_weekly_workload(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- item tables ------------------------------------------------------------------------
 
 def upsert_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current table computed from all batches (no stored version)."""
     return history.current_table(_batches(spark, tables_dir)).select(*history.CURRENT_COLUMNS)
 
 
+def _ingested_store(spark: SparkSession, tables_dir: str, work_dir: str | None):
+    from ledgerline.plans.ingest import ingest_exports
+    store = _store(spark, "ingest", work_dir)
+    ingest_exports(spark, _tables(spark, tables_dir), store)
+    return store
+
+
+def stored_current(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Ingest the exports and return the current table as written (a new table version)."""
+    return _ingested_store(spark, tables_dir, work_dir).read("current").select(*history.CURRENT_COLUMNS)
+
+
+def stored_item_history(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Ingest the exports and return item history as stored (appended, never rewritten)."""
+    return _ingested_store(spark, tables_dir, work_dir).read("item_history").select(*history.HISTORY_COLUMNS)
+
+
+def stored_archive(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Ingest the exports and return the first-seen archive as stored."""
+    return _ingested_store(spark, tables_dir, work_dir).read("archive").select(*history.ARCHIVE_COLUMNS)
+
+
+def stored_archive_inserts(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Ingest the exports; archive rows as inserted straight from each export."""
+    cols = ("material_id", "retrieved_on", "source_file", "faculty", "department", "title",
+            "status", "last_change")
+    return _ingested_store(spark, tables_dir, work_dir).read("archive").select(*cols)
+
+
 def current_as_of(spark: SparkSession, tables_dir: str, as_of: dt.date = dt.date(2024, 12, 1)) -> DataFrame:
     batches = _batches(spark, tables_dir).where(F.col("export_date") <= F.lit(as_of))
     return history.current_table(batches).select(*history.CURRENT_COLUMNS)
@@ -319,18 +352,34 @@ def presentation_blank_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- returned worksheets ----------------------------------------------------------------
 
-def validate_sheets(spark: SparkSession, tables_dir: str) -> DataFrame:
+def validate_sheets(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Every returned sheet with its errors; the rejected ones are written with reasons."""
+    from ledgerline.plans.store import Write
     t = _tables(spark, tables_dir)
-    return review.validate_sheets(t.sheet_files, t.sheet_edits)
+    checked = review.validate_sheets(t.sheet_files, t.sheet_edits)
+    store = _store(spark, "sheet-checks", work_dir)
+    store.commit({"rejected_sheets": Write(checked.where(~F.col("valid")))})
+    return checked
 
 
-def validate_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+def validate_values(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Reviewer rows checked against the value lists, written as valid and rejected outputs."""
+    from ledgerline.plans.store import Write
     t = _tables(spark, tables_dir)
-    return review.validate_values(t.sheet_files, t.sheet_edits)
+    checked = review.validate_values(t.sheet_files, t.sheet_edits)
+    store = _store(spark, "value-checks", work_dir)
+    store.commit({"valid_edits": Write(checked.where("valid")),
+                  "rejected_edits": Write(checked.where(~F.col("valid")))})
+    return store.read("valid_edits").unionByName(store.read("rejected_edits"))
 
 
-def read_reviewed_sheets(spark: SparkSession, tables_dir: str) -> DataFrame:
+def read_reviewed_sheets(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Distinct entry rows of all valid sheets; skipped sheets are listed with their reason."""
+    from ledgerline.plans.store import Write
     t = _tables(spark, tables_dir)
+    skipped = review.validate_sheets(t.sheet_files, t.sheet_edits).where(~F.col("valid")).select(
+        "file_path", "folder", "errors")
+    _store(spark, "read-sheets", work_dir).commit({"skipped_sheets": Write(skipped)})
     return review.read_reviewed_rows(t.sheet_files, t.sheet_edits)
 
 
@@ -375,3 +424,93 @@ def classification_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, batches, archive, chosen = _archive_and_chosen(spark, tables_dir)
     labels = review.reviewer_labels(archive, chosen)
     return review.classification_agreement(labels, history.current_table(batches))
+
+
+# ---- stored tables ----------------------------------------------------------------------
+
+def _store(spark: SparkSession, name: str, work_dir: str | None) -> "TableStore":
+    from ledgerline.plans.store import TableStore, work_root
+    return TableStore(spark, work_dir or work_root(spark, name))
+
+
+def prepare_export_snapshot(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Write the prepared snapshot partitioned by export date and return it as stored."""
+    from ledgerline.plans.snapshot import read_snapshot, write_snapshot
+    from ledgerline.plans.store import work_root
+    path = work_dir or work_root(spark, "snapshot")
+    write_snapshot(prepared_rows(_tables(spark, tables_dir)), path)
+    return read_snapshot(spark, path)
+
+
+def latest_snapshot_rows(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Prepared rows of the most recent export date in the stored snapshot."""
+    from ledgerline.plans.snapshot import latest_snapshot, write_snapshot
+    from ledgerline.plans.store import work_root
+    path = work_dir or work_root(spark, "snapshot")
+    write_snapshot(prepared_rows(_tables(spark, tables_dir)), path)
+    return latest_snapshot(spark, path)
+
+
+def ingest_export_archive(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
+                          files_per_commit: int | None = None) -> DataFrame:
+    """Fold every pending export into current, history and archive; the per-export report."""
+    from ledgerline.plans.ingest import ingest_exports
+    return ingest_exports(spark, _tables(spark, tables_dir), _store(spark, "ingest", work_dir), files_per_commit)
+
+
+def backfill_replay_exports(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Rebuild the three tables from every export; table sizes after each step."""
+    from ledgerline.plans.ingest import backfill_exports
+    return backfill_exports(spark, _tables(spark, tables_dir), _store(spark, "backfill", work_dir))
+
+
+def append_new_items(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Append each never-listed item to the master worklist; the list as stored."""
+    from ledgerline.plans.worklists import append_unlisted, master_list
+    store = _store(spark, "worklists", work_dir)
+    append_unlisted(store, _batches(spark, tables_dir))
+    return master_list(store)
+
+
+def sync_faculty_worklists(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Bring the per-group lists level with the master list; the group lists as stored."""
+    from ledgerline.plans.worklists import append_unlisted, sync_group_lists
+    store = _store(spark, "worklists", work_dir)
+    append_unlisted(store, _batches(spark, tables_dir))
+    return sync_group_lists(store)
+
+
+def refresh_living_worklists(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Refresh the living lists from the exports; per group and export, the list sizes."""
+    from ledgerline.plans.worklists import append_unlisted, refresh_report
+    t = _tables(spark, tables_dir)
+    batches = clean_batches(t)
+    append_unlisted(_store(spark, "worklists", work_dir), batches)
+    return refresh_report(batches, ordered_files(t))
+
+
+def distribute_faculty_worklists(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Write the latest export's new and changed items per group and as an all-items list.
+
+    Returns the rows read back from the per-group lists just written.
+    """
+    from ledgerline.plans.store import work_root
+    from ledgerline.plans.worklists import write_distribution
+    rows = changes.changed_rows_of_last_batch(_batches(spark, tables_dir)).persist()
+    latest = rows.select("retrieved_on").first()
+    root = work_dir or work_root(spark, "distribution")
+    if latest is None:
+        rows.unpersist()
+        return rows
+    folder = write_distribution(rows, root, latest.retrieved_on)
+    rows.unpersist()
+    written = spark.read.parquet(f"{folder}/groups")
+    return written.select(*rows.columns)
+
+
+def merge_final_data_table(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Write the final data table (archive with reviewers' values) and return it as stored."""
+    from ledgerline.plans.store import Write
+    store = _store(spark, "final-data", work_dir)
+    store.commit({"final_data": Write(merge_final_data(spark, tables_dir))})
+    return store.read("final_data")

@@ -35,13 +35,15 @@ def ordered_files(tables: Tables) -> DataFrame:
     return bounded_broadcast(batch_files(tables.export_files, tables.export_rows), tables.export_files)
 
 
-def _prepare(rows: DataFrame, tables: Tables, profile: Profile, how: str) -> DataFrame:
+def _prepare(rows: DataFrame, tables: Tables, profile: Profile, how: str,
+             files: DataFrame | None = None) -> DataFrame:
     """Faculty, retrieval date and workflow status for raw export rows (broadcast joins).
 
     Keeps the file's export-order columns next to the prepared ones.
     """
     mapped = map_faculty(rows, load_department_map(tables.department_map), profile)
-    dated = mapped.join(ordered_files(tables), "source_file", how).withColumn(
+    files = files if files is not None else ordered_files(tables)
+    dated = mapped.join(files, "source_file", how).withColumn(
         "retrieved_on", F.col("export_date"))
     return add_workflow_columns(dated, profile).select(*PREPARED_COLUMNS, *ORDER_COLUMNS)
 
@@ -97,14 +99,15 @@ def validate_export_batch(tables: Tables, profile: Profile = DEFAULT_PROFILE) ->
 
 
 def clean_batches(tables: Tables, profile: Profile = DEFAULT_PROFILE,
-                  validation: Validation | None = None) -> DataFrame:
+                  validation: Validation | None = None, files: DataFrame | None = None) -> DataFrame:
     """Clean, prepared batch rows with their file's place in export order.
 
     Columns: the prepared columns plus export_date, batch_no, n_batches, weekly_no,
-    n_weekly, date_source and modified_at of the row's file.
+    n_weekly, date_source and modified_at of the row's file.  ``files`` (from
+    :func:`ordered_files`) fixes the export order when only some files' rows are passed.
     """
     v = validation or validate_export_batch(tables, profile)
-    return _prepare(v.clean, tables, profile, "inner")
+    return _prepare(v.clean, tables, profile, "inner", files)
 
 
 def last_batch(batches: DataFrame) -> DataFrame:

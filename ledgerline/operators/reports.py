@@ -79,12 +79,16 @@ def update_counts(batches: DataFrame, profile: Profile = DEFAULT_PROFILE) -> Dat
         zero("added").alias("added"), (zero("added") == 0).alias("nothing_added"))
 
 
-@pandas_udf("string")
-def _nfc_fold(values: pd.Series) -> pd.Series:
-    """Trim, lower-case and NFC-normalise text (Arrow batches; used on distinct values only)."""
+def _fold_text(values: pd.Series) -> pd.Series:
+    """Trim, lower-case and NFC-normalise text."""
     return values.map(lambda v: None if v is None else unicodedata.normalize("NFC", v.strip().lower()))
 
 
+def _nfc_fold(c: str) -> F.Column:
+    """:func:`_fold_text` as an Arrow-batched pandas UDF (used on distinct values only)."""
+    return pandas_udf(_fold_text, "string")(F.col(c))
+
+
 def unmapped_departments(rows: DataFrame, mapping: DataFrame, file_dates: DataFrame,
                          profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     """Department values with no exact mapping entry, with counts and a likely intended entry.

@@ -10,6 +10,6 @@
 )
 SELECT material_id || '-' || n AS version_id, material_id,
        CASE WHEN n > 1 THEN material_id || '-' || (n - 1) END AS previous_version,
-       array_to_string(list_transform(range(1, n), lambda i: material_id || '-' || i), ',') AS old_versions,
+       list_transform(range(1, n), lambda i: material_id || '-' || i) AS old_versions,
        export_date AS last_modified, classification, ml_prediction, manual_classification, last_change, status
 FROM v
