@@ -514,3 +514,40 @@ def merge_final_data_table(spark: SparkSession, tables_dir: str, work_dir: str |
     store = _store(spark, "final-data", work_dir)
     store.commit({"final_data": Write(merge_final_data(spark, tables_dir))})
     return store.read("final_data")
+
+
+def classify_unreviewed_items(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Train on reviewed items, store the model with its held-out accuracy, and predict
+    the manual classification of every current item without a reviewer's label."""
+    from ledgerline.operators import classify
+    from ledgerline.plans.store import work_root
+    _, batches, archive, chosen = _archive_and_chosen(spark, tables_dir)
+    labels = review.reviewer_labels(archive, chosen)
+    features = classify.item_features(batches).persist()
+    trained = classify.train(features, labels)
+    classify.store_model(trained, work_dir or work_root(spark, "classifier"), spark)
+    unlabelled = features.join(labels.select("material_id"), "material_id", "left_anti")
+    return classify.predict(trained, unlabelled)
+
+
+def write_review_workbooks(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Write per-group review workbooks of the latest export's new and changed items.
+
+    Returns the manifest: one row per workbook with its group, chunk, path and rows.
+    """
+    from ledgerline.plans.store import work_root
+    from ledgerline.plans.workbooks import write_review_workbooks as write
+    rows = changes.changed_rows_of_last_batch(_batches(spark, tables_dir))
+    latest = ordered_files(_tables(spark, tables_dir)).where("batch_no = n_batches").first()
+    return write(rows, work_dir or work_root(spark, "review-workbooks"), latest.export_date.strftime("%d_%m_%Y"))
+
+
+def import_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Finished, validly classified items with the reviewers' values, under the upstream
+    export headers, ready to be sent back upstream."""
+    from ledgerline.functions.headers import normalized_names, restore_columns
+    from ledgerline.sources.tables import EXPORT_COLUMNS
+    _, _, archive, chosen = _archive_and_chosen(spark, tables_dir)
+    final = review.merge_final_data(archive, chosen)
+    rows = review.import_rows(archive, final, EXPORT_COLUMNS)
+    return restore_columns(rows, dict(zip(normalized_names(EXPORT_HEADERS), EXPORT_HEADERS)))

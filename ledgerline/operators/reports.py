@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import sys
+
 import unicodedata
 
 import pandas as pd
+from pyspark.cloudpickle import register_pickle_by_value
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -14,6 +17,10 @@ from ledgerline.operators.common import bounded_broadcast
 from ledgerline.profile import DEFAULT_PROFILE, Profile
 
 
+# Task bodies of this module run on executors; ship them by value so executors need
+# nothing but the Python standard library, pandas and pyarrow.
+register_pickle_by_value(sys.modules[__name__])
+
 def copied_volume(last: DataFrame) -> DataFrame:
     """Per group of one batch: keys, pages, copied volume and keys without a volume."""
     return last.groupBy(group_label("faculty").alias("group")).agg(
