@@ -5,10 +5,12 @@ key are rejected as ``null_key``; rows equal in every column count once; a key t
 has more than one distinct row in the file is rejected with all its rows as
 ``conflicting_key``.  The remaining rows, one per key, form the batch.
 
-Plan shape: the keyed rows are hash-partitioned once on (source_file, key); the exact
-de-duplication and the per-key window both reuse that partitioning, so validation costs a
-single shuffle.  Null-key rows never enter that shuffle (a broken export could hold
-millions of them under one key); they are counted with a partial aggregate per file.
+Plan shape: full export rows are never shuffled for validation unless a key repeats.
+A two-column count per (file, key) finds the repeating keys; rows of single keys pass
+through a broadcast anti join, and only repeated keys' rows are hash-partitioned on
+(file, key), where exact de-duplication and the conflict window share that partitioning.
+Null-key rows never enter a keyed shuffle (a broken export could hold millions of them
+under one key); they are counted with a partial aggregate per file.
 """
 
 from __future__ import annotations
@@ -17,11 +19,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
-from ledgerline.operators.common import bounded_broadcast
+from ledgerline.operators.common import BROADCAST_ROW_LIMIT
 from ledgerline.operators.prepare import (
-    PREPARED_COLUMNS, add_workflow_columns, load_department_map, map_faculty,
-    normalize_null_tokens,
+    PREPARED_COLUMNS, add_workflow_columns, checked_lookup, map_faculty, normalize_null_tokens,
 )
 from ledgerline.profile import DEFAULT_PROFILE, Profile
 from ledgerline.sources.export_files import batch_files
@@ -31,8 +33,25 @@ ORDER_COLUMNS = ("export_date", "batch_no", "n_batches", "weekly_no", "n_weekly"
 
 
 def ordered_files(tables: Tables) -> DataFrame:
-    """The files holding rows in export order, marked for broadcast behind a row bound."""
-    return bounded_broadcast(batch_files(tables.export_files, tables.export_rows), tables.export_files)
+    """The files holding rows in export order, marked for broadcast behind a row bound.
+
+    The bound is the listing's row count, counted once per set of tables.
+    """
+    key = "export_rows:ordered_files"
+    if key not in tables.facts:
+        if "export_files:rows" not in tables.facts:
+            tables.facts["export_files:rows"] = tables.export_files.count()
+        files = batch_files(tables.export_files, tables.export_rows)
+        small = tables.facts["export_files:rows"] <= BROADCAST_ROW_LIMIT
+        tables.facts[key] = F.broadcast(files) if small else files
+    return tables.facts[key]
+
+
+def department_lookup(tables: Tables) -> DataFrame:
+    """The checked department lookup, validated once per set of tables."""
+    if "department_map:lookup" not in tables.facts:
+        tables.facts["department_map:lookup"] = checked_lookup(tables.department_map)
+    return tables.facts["department_map:lookup"]
 
 
 def _prepare(rows: DataFrame, tables: Tables, profile: Profile, how: str,
@@ -41,7 +60,7 @@ def _prepare(rows: DataFrame, tables: Tables, profile: Profile, how: str,
 
     Keeps the file's export-order columns next to the prepared ones.
     """
-    mapped = map_faculty(rows, load_department_map(tables.department_map), profile)
+    mapped = map_faculty(rows, department_lookup(tables), profile)
     files = files if files is not None else ordered_files(tables)
     dated = mapped.join(files, "source_file", how).withColumn(
         "retrieved_on", F.col("export_date"))
@@ -63,24 +82,57 @@ class Validation:
 
     clean: DataFrame      # raw export columns, one row per (source_file, key)
     rejected: DataFrame   # source_file, material_id, reason, rejected_rows
+    repeated: DataFrame   # distinct rows of keys that occur more than once in a file
+
+    def persist(self) -> "Validation":
+        """Keep the de-duplicated repeated rows, so clean and rejected outputs written by
+        separate jobs validate them once."""
+        self.repeated.persist(StorageLevel.MEMORY_AND_DISK)
+        return self
 
+    def unpersist(self) -> None:
+        self.repeated.unpersist()
 
-def validate_rows(rows: DataFrame, profile: Profile = DEFAULT_PROFILE) -> Validation:
-    """Split export rows (null tokens already nulled) into clean rows and rejections."""
+
+def validate_rows(rows: DataFrame, profile: Profile = DEFAULT_PROFILE,
+                  repeat_limit: int = BROADCAST_ROW_LIMIT) -> Validation:
+    """Split export rows (null tokens already nulled) into clean rows and rejections.
+
+    Most keys occur once per file, and such a row is clean as it is.  So the rows are
+    first counted per (file, key) with a narrow, partially aggregated shuffle of two
+    columns; the keys that repeat are counted on the driver and, within
+    ``repeat_limit``, broadcast.  Rows of single keys then pass with a map-side anti join
+    (no shuffle of full rows at all) and only the repeated keys' rows are shuffled for the
+    exact de-duplication and conflict check.  Beyond the limit every keyed row takes the
+    shuffled path, so the result is the same either way.
+    """
     key = profile.key
     cols = ["source_file"] + list(EXPORT_COLUMNS)
     keyed = rows.where(F.col(key).isNotNull()).select(*cols)
-    per_key = Window.partitionBy("source_file", key)
-    distinct = (
-        keyed.repartition("source_file", key)
+    pair = ["source_file", key]
+    repeats = (
+        keyed.select(*pair).groupBy(*pair).agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > 1).select(*pair)
+    )
+    if repeats.limit(repeat_limit + 1).count() <= repeat_limit:
+        marked = F.broadcast(repeats)
+        single = keyed.join(marked, pair, "left_anti")
+        multi = keyed.join(marked, pair, "left_semi")
+    else:
+        single = keyed.limit(0)
+        multi = keyed
+    per_key = Window.partitionBy(*pair)
+    repeated = (
+        multi.repartition(*pair)
         .groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
         .withColumn("_versions", F.count(F.lit(1)).over(per_key))
         .withColumn("_rows", F.sum("_copies").over(per_key))
     )
-    clean = distinct.where(F.col("_versions") == 1).drop("_copies", "_versions", "_rows")
+    clean = single.unionByName(
+        repeated.where(F.col("_versions") == 1).drop("_copies", "_versions", "_rows"))
     conflicting = (
-        distinct.where(F.col("_versions") > 1)
-        .groupBy("source_file", key).agg(F.first("_rows").alias("rejected_rows"))
+        repeated.where(F.col("_versions") > 1)
+        .groupBy(*pair).agg(F.first("_rows").alias("rejected_rows"))
         .withColumn("reason", F.lit("conflicting_key"))
     )
     null_keys = (
@@ -91,7 +143,7 @@ def validate_rows(rows: DataFrame, profile: Profile = DEFAULT_PROFILE) -> Valida
     )
     rejected = conflicting.unionByName(null_keys).select(
         "source_file", key, "reason", F.col("rejected_rows").cast("bigint"))
-    return Validation(clean=clean, rejected=rejected)
+    return Validation(clean=clean, rejected=rejected, repeated=repeated)
 
 
 def validate_export_batch(tables: Tables, profile: Profile = DEFAULT_PROFILE) -> Validation:

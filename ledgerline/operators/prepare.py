@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.operators.common import bounded_broadcast
+from ledgerline.operators.common import BROADCAST_ROW_LIMIT
 from ledgerline.profile import CSV_NULL_TOKENS, DEFAULT_PROFILE, UNMAPPED, Profile
 from ledgerline.sources.tables import EXPORT_COLUMNS, TEXT_COLUMNS
 
@@ -60,16 +60,32 @@ def load_department_map(mapping: DataFrame, department: str = "department",
     return mapping.select(department, faculty)
 
 
-def map_faculty(rows: DataFrame, mapping: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+def checked_lookup(mapping: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """The lookup as (``_dept``, ``_faculty``), validated and broadcast when small.
+
+    One bounded read of the department column proves the size and finds repeated
+    departments on the driver; a lookup over the limit is checked with a distributed
+    aggregate instead and joined without a broadcast.
+    """
+    head = [r[0] for r in mapping.select("department").limit(limit + 1).collect()]
+    lookup = mapping.select(F.col("department").alias("_dept"), F.col("faculty").alias("_faculty"))
+    if len(head) > limit:
+        load_department_map(mapping)
+        return lookup
+    seen, dup = set(), set()
+    for d in head:
+        (dup if d in seen else seen).add(d)
+    if dup:
+        raise DuplicateMappingError(f"department mapped more than once: {sorted(set(dup))[:5]}")
+    return F.broadcast(lookup)
+
+
+def map_faculty(rows: DataFrame, lookup: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     """Add ``faculty``: exact, case-sensitive department lookup.
 
-    A miss or a null department gives ``Unmapped``; a department mapped to ``""`` stays
-    ``""``.  The lookup is broadcast after a row-count check.
+    ``lookup`` comes from :func:`checked_lookup`.  A miss or a null department gives
+    ``Unmapped``; a department mapped to ``""`` stays ``""``.
     """
-    lookup = mapping.select(
-        F.col("department").alias("_dept"), F.col("faculty").alias("_faculty"),
-    )
-    lookup = bounded_broadcast(lookup)
     joined = rows.join(lookup, rows[profile.department] == lookup["_dept"], "left")
     return joined.withColumn(
         profile.group, F.coalesce(F.col("_faculty"), F.lit(UNMAPPED)),
@@ -79,7 +95,7 @@ def map_faculty(rows: DataFrame, mapping: DataFrame, profile: Profile = DEFAULT_
 def department_counts(rows: DataFrame, mapping: DataFrame) -> DataFrame:
     """Rows per distinct department value (null included), with its faculty."""
     counts = rows.groupBy("department").agg(F.count(F.lit(1)).alias("rows"))
-    return map_faculty(counts, load_department_map(mapping)).select("department", "faculty", "rows")
+    return map_faculty(counts, checked_lookup(mapping)).select("department", "faculty", "rows")
 
 
 def add_workflow_columns(rows: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:

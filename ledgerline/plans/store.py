@@ -58,15 +58,23 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._cached: list | None = None
 
     # -- ledger -----------------------------------------------------------------------
     def _ledger(self) -> list:
-        try:
-            return self.spark.read.schema(LEDGER_SCHEMA).parquet(f"{self.root}/_commits").collect()
-        except AnalysisException as e:
-            if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
-                return []
-            raise
+        """Ledger rows, read once and kept until this store commits (single writer)."""
+        if self._cached is None:
+            try:
+                self._cached = self.spark.read.schema(LEDGER_SCHEMA).parquet(f"{self.root}/_commits").collect()
+            except AnalysisException as e:
+                if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
+                    return []
+                raise
+        return self._cached
+
+    def refresh(self) -> None:
+        """Forget the cached ledger, to see commits made through another store object."""
+        self._cached = None
 
     def last_commit(self) -> int:
         rows = self._ledger()
@@ -106,4 +114,5 @@ class TableStore:
             entries.append((number, table, before + [path]))
         (self.spark.createDataFrame(entries, LEDGER_SCHEMA).coalesce(1)
          .write.mode("append").parquet(f"{self.root}/_commits"))
+        self._cached = None
         return number

@@ -9,9 +9,8 @@ each scan.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 S, L, D, DT, TS = T.StringType(), T.LongType(), T.DoubleType(), T.DateType(), T.TimestampNTZType()
@@ -53,34 +52,58 @@ def read_export_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Stacked export rows under the declared schema.
 
     Fails when a declared column is missing from the stored files; extra columns are
-    dropped, and the declared types are enforced by the read itself.
+    dropped and columns are cast to their declared types.
     """
-    path = f"{folder.rstrip('/')}/export_rows.parquet"
-    found = set(spark.read.parquet(path).columns)
+    rows = spark.read.parquet(f"{folder.rstrip('/')}/export_rows.parquet")
+    found = dict(rows.dtypes)
     missing = [c for c in EXPORT_ROWS_SCHEMA.fieldNames() if c not in found]
     if missing:
         raise MissingColumnsError(f"export rows lack declared columns: {missing}")
-    return spark.read.schema(EXPORT_ROWS_SCHEMA).parquet(path)
+    return rows.select(*[
+        F.col(f.name) if found[f.name] == f.dataType.simpleString() else F.col(f.name).cast(f.dataType).alias(f.name)
+        for f in EXPORT_ROWS_SCHEMA.fields
+    ])
 
 
-@dataclass(frozen=True)
 class Tables:
-    """The input tables of one deployment, read lazily from a folder."""
+    """The input tables of one deployment.
+
+    Tables given to the constructor are used as they are; the others are read lazily from
+    ``folder`` on first use, so a job lists and inspects only the tables it needs.  Small
+    facts checked on the driver (the lookup's size and duplicates, the listing's size) are
+    computed once per instance.
+    """
+
+    NAMES = ("export_rows", "export_files", "department_map", "sheet_files", "sheet_edits", "period_ranges")
 
-    export_rows: DataFrame
-    export_files: DataFrame
-    department_map: DataFrame
-    sheet_files: DataFrame
-    sheet_edits: DataFrame
-    period_ranges: DataFrame
+    def __init__(self, spark: SparkSession | None = None, folder: str | None = None, **tables: DataFrame):
+        unknown = set(tables) - set(self.NAMES)
+        if unknown:
+            raise TypeError(f"unknown tables: {sorted(unknown)}")
+        self._spark, self._folder, self._tables = spark, folder, dict(tables)
+        self.facts: dict[str, object] = {}
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "Tables":
-        return cls(
-            export_rows=read_export_rows(spark, folder),
-            export_files=read_table(spark, folder, "export_files"),
-            department_map=read_table(spark, folder, "department_map"),
-            sheet_files=read_table(spark, folder, "sheet_files"),
-            sheet_edits=read_table(spark, folder, "sheet_edits"),
-            period_ranges=read_table(spark, folder, "period_ranges"),
-        )
+        return cls(spark, folder)
+
+    def _get(self, name: str) -> DataFrame:
+        if name not in self._tables:
+            if self._folder is None:
+                raise KeyError(f"table {name} was not given")
+            self._tables[name] = (read_export_rows(self._spark, self._folder) if name == "export_rows"
+                                  else read_table(self._spark, self._folder, name))
+        return self._tables[name]
+
+    def replace(self, **tables: DataFrame) -> "Tables":
+        """The same tables with some replaced (such as the rows of newly arrived files)."""
+        out = Tables(self._spark, self._folder, **{**self._tables, **tables})
+        out.facts = {k: v for k, v in self.facts.items() if not k.startswith("export_rows")}
+        return out
+
+    export_rows = property(lambda self: self._get("export_rows"))
+    export_files = property(lambda self: self._get("export_files"))
+    department_map = property(lambda self: self._get("department_map"))
+    sheet_files = property(lambda self: self._get("sheet_files"))
+    sheet_edits = property(lambda self: self._get("sheet_edits"))
+    period_ranges = property(lambda self: self._get("period_ranges"))
