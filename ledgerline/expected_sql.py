@@ -16,7 +16,7 @@ def available() -> list[str]:
                   if p.name.endswith(".sql") and p.name != "clean_batches.sql")
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """The full SQL for job ``name``: the batch prelude followed by the job's own part."""
     folder = resources.files("ledgerline.operators")
     prelude = (folder / "clean_batches.sql").read_text()

@@ -7,8 +7,8 @@ has more than one distinct row in the file is rejected with all its rows as
 
 Plan shape: full export rows are never shuffled for validation unless a key repeats.
 A two-column count per (file, key) finds the repeating keys; rows of single keys pass
-through a broadcast anti join, and only repeated keys' rows are hash-partitioned on
-(file, key), where exact de-duplication and the conflict window share that partitioning.
+through a broadcast anti join, and only repeated keys' rows are de-duplicated, by partial
+aggregates that stay balanced even when one pair holds a large share of the rows.
 Null-key rows never enter a keyed shuffle (a broken export could hold millions of them
 under one key); they are counted with a partial aggregate per file.
 """
@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
@@ -114,27 +114,27 @@ def validate_rows(rows: DataFrame, profile: Profile = DEFAULT_PROFILE,
         keyed.select(*pair).groupBy(*pair).agg(F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") > 1).select(*pair)
     )
-    if repeats.limit(repeat_limit + 1).count() <= repeat_limit:
+    small = repeats.limit(repeat_limit + 1).count() <= repeat_limit
+    if small:
         marked = F.broadcast(repeats)
         single = keyed.join(marked, pair, "left_anti")
         multi = keyed.join(marked, pair, "left_semi")
     else:
         single = keyed.limit(0)
         multi = keyed
-    per_key = Window.partitionBy(*pair)
-    repeated = (
-        multi.repartition(*pair)
-        .groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-        .withColumn("_versions", F.count(F.lit(1)).over(per_key))
-        .withColumn("_rows", F.sum("_copies").over(per_key))
-    )
+    # Exact copies collapse in a partial aggregate keyed by the whole row, so even a pair
+    # repeated millions of times is not gathered in one task; versions per pair are then
+    # counted by another partial aggregate.
+    repeated = multi.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    versions = repeated.groupBy(*pair).agg(
+        F.count(F.lit(1)).alias("_versions"), F.sum("_copies").alias("_rows"))
+    conflict_keys = versions.where(F.col("_versions") > 1)
+    # Conflicting pairs are a subset of the repeating ones, so the same bound holds.
+    drop = conflict_keys.select(*pair)
     clean = single.unionByName(
-        repeated.where(F.col("_versions") == 1).drop("_copies", "_versions", "_rows"))
-    conflicting = (
-        repeated.where(F.col("_versions") > 1)
-        .groupBy(*pair).agg(F.first("_rows").alias("rejected_rows"))
-        .withColumn("reason", F.lit("conflicting_key"))
-    )
+        repeated.join(F.broadcast(drop) if small else drop, pair, "left_anti").drop("_copies"))
+    conflicting = conflict_keys.select(*pair, F.col("_rows").alias("rejected_rows"),
+                                       F.lit("conflicting_key").alias("reason"))
     null_keys = (
         rows.where(F.col(key).isNull())
         .groupBy("source_file").agg(F.count(F.lit(1)).alias("rejected_rows"))

@@ -62,11 +62,13 @@ def changed_items(batches: DataFrame, profile: Profile = DEFAULT_PROFILE) -> Dat
     )
 
 
-def change_feed(batches: DataFrame, only_changes: bool = True,
+def change_feed(batches: DataFrame, only_changes: bool = True, changed_status: str | None = None,
                 profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     """The last batch's keys marked ``new``, ``changed`` or (if asked) ``unchanged``.
 
     ``returning`` marks known keys missing from the batch right before the last.
+    ``changed_status`` narrows the changed keys to one upstream status (such as
+    ``Deleted``); new keys are kept whatever their status.
     """
     m = profile.change_marker
     p = with_previous(batches, [m, "status", "faculty"], profile)
@@ -82,6 +84,8 @@ def change_feed(batches: DataFrame, only_changes: bool = True,
         "status", F.col(m).alias("last_change"),
         (known & (F.col("prev_batch_no") < F.col("n_batches") - 1)).alias("returning"),
     )
+    if changed_status is not None:
+        out = out.where((F.col("change_type") != "changed") | (F.col("status") == changed_status))
     return out.where(F.col("change_type") != "unchanged") if only_changes else out
 
 

@@ -87,3 +87,17 @@ def test_version_chain(tables):
 def test_export_order_follows_name_dates(tables):
     order = {r.source_file: r.batch_no for r in clean_batches(tables).select("source_file", "batch_no").distinct().collect()}
     assert order[f"drop/exports/{B3}"] == 3
+
+
+def test_change_feed_narrowed_to_deleted(first_two):
+    feed = {r.material_id: r.change_type for r in changes.change_feed(first_two, changed_status="Deleted").collect()}
+    assert feed == {7: "new", 5: "changed"}
+
+
+def test_mapping_from_json(spark, scratch):
+    from ledgerline.sources.lookups import read_mapping_json
+    path = f"{scratch}/mapping.json"
+    with open(path, "w") as f:
+        f.write('{\n  "Dept A": "FAC",\n  "Dept B": "",\n  "Dépt C": "OTHER"\n}\n')
+    got = sorted(map(tuple, read_mapping_json(spark, path).collect()))
+    assert got == [("Dept A", "FAC"), ("Dept B", ""), ("Dépt C", "OTHER")]
