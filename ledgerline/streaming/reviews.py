@@ -55,6 +55,7 @@ def review_status_stream(spark: SparkSession, sheets_dir: str, sheet_files: Data
     sheets = bounded_broadcast(workbook_sheets(sheet_files), sheet_files)
     edits = (
         spark.readStream.schema(EDIT_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
+        .option("maxFileAge", "3650d")
         .parquet(sheets_dir)
         .where(F.col("material_id").isNotNull())
         .join(sheets, "sheet_file")
