@@ -81,3 +81,12 @@ def date_anywhere_in_name(name: Column) -> Column:
     """First ``DD_MM_YYYY`` date found in a file name, if it is a calendar date."""
     raw = F.regexp_extract(name, r"(\d{2}_\d{2}_\d{4})", 1)
     return F.when(raw != "", F.try_to_date(raw, "dd_MM_yyyy"))
+
+
+def text_sql(ref: str, data_type: str) -> str:
+    """SQL rendering of :func:`as_text` for the column reference ``ref``."""
+    if data_type.startswith("timestamp"):
+        return f"date_format({ref}, 'yyyy-MM-dd HH:mm:ss')"
+    if data_type == "date":
+        return f"date_format({ref}, 'yyyy-MM-dd')"
+    return f"CAST({ref} AS STRING)"

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import changes, filters, history, lifecycle, reports, review
 from ledgerline.operators.batches import (
-    clean_batches, last_batch, ordered_files, prepared_rows, validate_export_batch,
+    clean_batches, last_batch, ordered_files, prepared_rows, recent_batches, validate_export_batch,
 )
 from ledgerline.operators.common import bounded_broadcast
 from ledgerline.operators.prepare import (
@@ -35,6 +35,10 @@ def _batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_batches(_tables(spark, tables_dir))
 
 
+def _recent(spark: SparkSession, tables_dir: str, count: int) -> DataFrame:
+    return recent_batches(_tables(spark, tables_dir), count)
+
+
 def _normalized_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return normalize_null_tokens(_tables(spark, tables_dir).export_rows)
 
@@ -181,7 +185,7 @@ def new_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def common_items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return changes.common_items(_batches(spark, tables_dir))
+    return changes.common_items(_recent(spark, tables_dir, 2))
 
 
 def changed_items(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -197,11 +201,11 @@ def unseen_states(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def diff_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return changes.diff_cells(_batches(spark, tables_dir))
+    return changes.diff_cells(_recent(spark, tables_dir, 2))
 
 
 def weekly_faculty_change_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return changes.last_two_batch_counts(_batches(spark, tables_dir))
+    return changes.last_two_batch_counts(_recent(spark, tables_dir, 2))
 
 
 def faculty_weekly_workload(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -319,7 +323,7 @@ def deleted_upstream_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- reports on the latest export -------------------------------------------------------
 
 def copied_volume_by_faculty(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.copied_volume(last_batch(_batches(spark, tables_dir)))
+    return reports.copied_volume(last_batch(_recent(spark, tables_dir, 1)))
 
 
 def approx_distinct_items_by_faculty(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -327,11 +331,11 @@ def approx_distinct_items_by_faculty(spark: SparkSession, tables_dir: str) -> Da
 
 
 def approx_volume_quantiles_by_faculty(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.approx_volume_quantiles(last_batch(_batches(spark, tables_dir)))
+    return reports.approx_volume_quantiles(last_batch(_recent(spark, tables_dir, 1)))
 
 
 def preview_rows(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
-    return reports.preview_rows(last_batch(_batches(spark, tables_dir)), n)
+    return reports.preview_rows(last_batch(_recent(spark, tables_dir, 1)), n)
 
 
 def update_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -340,7 +344,7 @@ def update_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def review_entry_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twelve entry columns of the latest export's items, chosen by name."""
-    return last_batch(_batches(spark, tables_dir)).select(*ENTRY_COLUMNS)
+    return last_batch(_recent(spark, tables_dir, 1)).select(*ENTRY_COLUMNS)
 
 
 def presentation_blank_fill(spark: SparkSession, tables_dir: str) -> DataFrame:

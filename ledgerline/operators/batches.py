@@ -162,6 +162,21 @@ def clean_batches(tables: Tables, profile: Profile = DEFAULT_PROFILE,
     return _prepare(v.clean, tables, profile, "inner", files)
 
 
+def recent_batches(tables: Tables, count: int, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """Clean batches of the last ``count`` exports in export order, numbered as in the full
+    order.
+
+    Validation is per file, so rows of other files are never needed: the latest file paths
+    come from the (small) ordered listing and filter the rows before anything else, which
+    prunes whole partitions when the rows are stored by file.
+    """
+    files = ordered_files(tables)
+    recent = files.where(F.col("batch_no") > F.col("n_batches") - count).select("source_file").collect()
+    rows = tables.export_rows.where(F.col("source_file").isin([r.source_file for r in recent]))
+    validation = validate_rows(normalize_null_tokens(rows), profile)
+    return clean_batches(tables, profile, validation, files)
+
+
 def last_batch(batches: DataFrame) -> DataFrame:
     return batches.where(F.col("batch_no") == F.col("n_batches"))
 

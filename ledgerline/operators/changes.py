@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.columns import as_text, differs, group_label, state
+from ledgerline.functions.columns import differs, group_label, state, text_sql
 from ledgerline.operators.prepare import PREPARED_COLUMNS
 from ledgerline.profile import DEFAULT_PROFILE, Profile
 
@@ -145,17 +145,13 @@ def diff_cells(batches: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFr
              F.max_by(row, F.col("batch_no")).alias("n"))
         .where(F.col("_n") == 2)
     )
-    cells = F.array(*[
-        F.struct(
-            F.lit(c).alias("column_name"),
-            as_text(F.col(f"o.{c}"), t).alias("old_value"),
-            as_text(F.col(f"n.{c}"), t).alias("new_value"),
-            differs(F.col(f"o.{c}"), F.col(f"n.{c}")).alias("_d"),
-        )
-        for c, t in cols
-    ])
+    # One SQL expression for all cells keeps the plan to a single projection.
+    cells = ", ".join(
+        f"named_struct('column_name', '{c}', 'old_value', {text_sql(f'o.`{c}`', t)}, "
+        f"'new_value', {text_sql(f'n.`{c}`', t)}, '_d', NOT (o.`{c}` <=> n.`{c}`))"
+        for c, t in cols)
     return (
-        pair.select(profile.key, F.filter(cells, lambda x: x["_d"]).alias("_cells"))
+        pair.select(profile.key, F.expr(f"filter(array({cells}), x -> x._d)").alias("_cells"))
         .select(profile.key, F.inline("_cells"))
         .drop("_d")
     )

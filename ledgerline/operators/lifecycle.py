@@ -145,9 +145,9 @@ def column_change_frequency(batches: DataFrame, profile: Profile = DEFAULT_PROFI
         .withColumn("_p", F.lag("_r").over(w))
         .where(F.col("_p").isNotNull())
     )
-    names = F.array(*[F.when(differs(F.col(f"_r.{c}"), F.col(f"_p.{c}")), F.lit(c)) for c in cols])
+    names = ", ".join(f"CASE WHEN NOT (_r.`{c}` <=> _p.`{c}`) THEN '{c}' END" for c in cols)
     per_key = (
-        paired.select(profile.key, F.explode(F.array_compact(names)).alias("column_name"))
+        paired.select(profile.key, F.explode(F.expr(f"array_compact(array({names}))")).alias("column_name"))
         .groupBy(profile.key, "column_name").agg(F.count(F.lit(1)).alias("_c"))
     )
     return per_key.groupBy("column_name").agg(

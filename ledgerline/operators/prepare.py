@@ -14,21 +14,25 @@ class DuplicateMappingError(ValueError):
     """The department lookup names one department twice."""
 
 
-def _is_csv() -> F.Column:
-    return F.col("source_file").endswith(".csv")
+def _sql_list(values) -> str:
+    return ", ".join("'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'" for v in values)
 
 
-def _is_token(c: str, tokens=CSV_NULL_TOKENS) -> F.Column:
-    return _is_csv() & F.col(c).isin(*tokens)
+def _token_test(c: str, tokens) -> str:
+    """SQL: the cell of text column ``c`` is a null token of a ``.csv`` file."""
+    return f"endswith(source_file, '.csv') AND `{c}` IN ({_sql_list(tokens)})"
 
 
 def normalize_null_tokens(rows: DataFrame, tokens=CSV_NULL_TOKENS) -> DataFrame:
     """Read CSV null tokens as null in the text columns of rows from ``.csv`` files.
 
     Matching is exact: case-sensitive and without trimming. Other files keep their values.
+    The projection is one SQL select list, so a wide export costs one plan step.
     """
-    text = [c for c in TEXT_COLUMNS if c in rows.columns]
-    return rows.withColumns({c: F.when(~_is_token(c, tokens), F.col(c)) for c in text})
+    text = set(c for c in TEXT_COLUMNS if c in rows.columns)
+    exprs = [f"CASE WHEN {_token_test(c, tokens)} THEN NULL ELSE `{c}` END AS `{c}`" if c in text else f"`{c}`"
+             for c in rows.columns]
+    return rows.selectExpr(*exprs)
 
 
 def null_token_counts(rows: DataFrame, tokens=CSV_NULL_TOKENS) -> DataFrame:
@@ -39,9 +43,9 @@ def null_token_counts(rows: DataFrame, tokens=CSV_NULL_TOKENS) -> DataFrame:
     """
     text = [c for c in TEXT_COLUMNS if c in rows.columns]
     sums = (
-        rows.where(_is_csv())
+        rows.where(F.col("source_file").endswith(".csv"))
         .groupBy("source_file")
-        .agg(*[F.sum(F.when(F.col(c).isin(*tokens), 1).otherwise(0)).alias(c) for c in text])
+        .agg(*[F.expr(f"sum(CASE WHEN `{c}` IN ({_sql_list(tokens)}) THEN 1 ELSE 0 END)").alias(c) for c in text])
     )
     return (
         sums.unpivot("source_file", text, "column_name", "nulled_cells")

@@ -10,7 +10,6 @@ each scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 S, L, D, DT, TS = T.StringType(), T.LongType(), T.DoubleType(), T.DateType(), T.TimestampNTZType()
@@ -59,8 +58,9 @@ def read_export_rows(spark: SparkSession, folder: str) -> DataFrame:
     missing = [c for c in EXPORT_ROWS_SCHEMA.fieldNames() if c not in found]
     if missing:
         raise MissingColumnsError(f"export rows lack declared columns: {missing}")
-    return rows.select(*[
-        F.col(f.name) if found[f.name] == f.dataType.simpleString() else F.col(f.name).cast(f.dataType).alias(f.name)
+    return rows.selectExpr(*[
+        f"`{f.name}`" if found[f.name] == f.dataType.simpleString()
+        else f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`"
         for f in EXPORT_ROWS_SCHEMA.fields
     ])
 
