@@ -46,13 +46,15 @@ def _header(path: str) -> tuple[str, ...]:
     return tuple(next(csv.reader(io.StringIO(head))))
 
 
-def _typed(c: str, data_type: T.DataType) -> F.Column:
-    col = F.col(c)
+def _typed_sql(c: str, data_type: T.DataType, tokens) -> str:
+    """SQL for one column: null tokens to null, then the declared type (bad cells null)."""
+    listed = ", ".join("'" + t.replace("'", "\\'") + "'" for t in tokens)
+    text = f"CASE WHEN `{c}` IN ({listed}) THEN NULL ELSE `{c}` END"
     if isinstance(data_type, T.DateType):
-        return F.try_to_date(col)
+        return f"try_to_date({text}) AS `{c}`"
     if isinstance(data_type, T.StringType):
-        return col
-    return col.try_cast(data_type)
+        return f"{text} AS `{c}`"
+    return f"try_cast({text} AS {data_type.simpleString()}) AS `{c}`"
 
 
 def read_csv_exports(spark: SparkSession, paths: list[str], tokens=CSV_NULL_TOKENS,
@@ -75,6 +77,4 @@ def read_csv_exports(spark: SparkSession, paths: list[str], tokens=CSV_NULL_TOKE
     for f in schema.fields:
         if f.name not in rows.columns:
             rows = rows.withColumn(f.name, F.lit(None).cast("string"))
-    nulled = rows.select("source_file", *[F.when(~F.col(f.name).isin(*tokens), F.col(f.name)).alias(f.name)
-                                          for f in schema.fields])
-    return nulled.select("source_file", *[_typed(f.name, f.dataType).alias(f.name) for f in schema.fields])
+    return rows.selectExpr("source_file", *[_typed_sql(f.name, f.dataType, tokens) for f in schema.fields])
