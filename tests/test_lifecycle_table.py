@@ -101,3 +101,20 @@ def test_mapping_from_json(spark, scratch):
         f.write('{\n  "Dept A": "FAC",\n  "Dept B": "",\n  "Dépt C": "OTHER"\n}\n')
     got = sorted(map(tuple, read_mapping_json(spark, path).collect()))
     assert got == [("Dept A", "FAC"), ("Dept B", ""), ("Dépt C", "OTHER")]
+
+
+def test_living_lists_skip_empty_writes(spark, tables, scratch):
+    from ledgerline.plans.worklists import append_unlisted, group_lists, master_list, sync_group_lists
+    store = TableStore(spark, scratch)
+    batches = clean_batches(tables)
+    assert append_unlisted(store, batches.where("batch_no = 1"))
+    assert master_list(store).count() == 6
+    assert append_unlisted(store, batches)
+    commits = store.last_commit()
+    assert not append_unlisted(store, batches)
+    assert store.last_commit() == commits
+    listed = {r.material_id: r.added_to_sheet_on for r in master_list(store).collect()}
+    assert len(listed) == 7 and listed[7].isoformat() == "2024-09-09"
+    synced = sync_group_lists(store)
+    assert store.last_commit() == commits
+    assert synced.count() == 7 and group_lists(store).select("group").distinct().count() == 1
