@@ -27,6 +27,7 @@ from ledgerline.operators.common import bounded_broadcast
 
 ROWS = 2
 MAX_MISS = 2e-4
+CLASSES = 64
 # Ids broadcast to pick documents from a scan; with more, the pick is a shuffle join.
 PICKED_IDS = 2_000_000
 
@@ -146,12 +147,35 @@ def _links(docs: DataFrame, signed: DataFrame, nodes: DataFrame, members: DataFr
     joined = rows.join(components(first), "node", "left").withColumn("component", F.coalesce("component", "node"))
     split = joined.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
     open_rows = stored(joined.join(split.select("key"), "key"), "open_buckets")
-    other = open_rows.selectExpr("key", "node AS other", "n AS other_n", "m AS other_m", "component AS other_component")
-    rest = (open_rows.join(other, "key").where(f"node > other AND component <> other_component AND {able}")
+    open_rows = open_rows.join(_profiles(sets.join(open_rows.select("node").distinct(), "node")), "node")
+    other = open_rows.selectExpr("key", "node AS other", "n AS other_n", "m AS other_m",
+                                 "component AS other_component", "profile AS other_profile")
+    common = "aggregate(zip_with(profile, other_profile, (x, y) -> least(x, y)), 0, (s, x) -> s + x)"
+    rest = (open_rows.join(other, "key")
+            .where(f"node > other AND component <> other_component AND {able} "
+                   f"AND {common} * {100 + percent} >= {percent} * (n + other_n)")
             .selectExpr("node AS a", "other AS b").distinct())
     return first.union(_verified(rest, sets, percent))
 
 
+def _profiles(sets: DataFrame) -> DataFrame:
+    """(node, profile): shingles that another of these texts has too, counted in ``CLASSES`` hash classes.
+
+    Two texts can't share more of a class than the smaller count, which bounds their
+    similarity closely without comparing the sets.
+    """
+    def profile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = [np.setdiff1d(s, [] if a is None else a) % CLASSES for s, a in zip(batch["shingles"], batch["alone"], strict=True)]
+            yield pd.DataFrame({"node": batch["node"], "profile": [np.bincount(r.astype(np.int64), minlength=CLASSES) for r in rows]})
+
+    alone = (sets.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
+             .agg(F.count("*").alias("texts"), F.min("node").alias("node")).where("texts = 1")
+             .groupBy("node").agg(F.collect_list("shingle").alias("alone")))
+    return sets.join(alone, "node", "left").select("node", "shingles", "alone").mapInPandas(
+        profile, "node long, profile array<int>")
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Classes of documents that share at least 85 % of their three-word shingles."""
     return document_classes(read_table(spark, folder, "documents"), words=3, similarity=0.85)

@@ -54,5 +54,5 @@ def test_bins_are_full_where_nothing_conflicts():
 
 
 def test_copies_and_sources_keep_apart():
-    assert best_fit(np.array([5, 5, 5]), np.array([0, 0, 0]), np.array([0, 0, -1]), 100).tolist() == [0, 1, 0]
+    assert best_fit(np.array([5, 5]), np.array([0, 1]), np.array([0, 0]), 100).tolist() == [0, 1]
     assert best_fit(np.array([3, 2, 1]), np.zeros(3, int), np.full(3, -1), 100, 2).tolist() == [0, 0, 1]
