@@ -30,21 +30,24 @@ def differs(a: Column, b: Column) -> Column:
     return ~a.eqNullSafe(b)
 
 
+def trimmed(c: Column | str) -> Column:
+    """Text without surrounding white space of any kind: spaces, tabs and line breaks."""
+    return F.regexp_replace(F.col(c) if isinstance(c, str) else c, r"^\s+|\s+$", "")
+
+
 def trim_blank(c: Column | str) -> Column:
     """Trim surrounding white space; an empty result reads as null."""
-    col = F.col(c) if isinstance(c, str) else c
-    t = F.trim(col)
+    t = trimmed(c)
     return F.when(t == F.lit(""), F.lit(None).cast("string")).otherwise(t)
 
 
 def status_class(c: Column | str) -> Column:
     """Reviewer status class: done, in_progress, todo, else unknown.
 
-    The status is trimmed, lower-cased and stripped of inner spaces first, so ``Done ``,
+    The status is lower-cased and stripped of all white space first, so ``Done ``,
     ``done`` and ``In Progress`` are recognised; null or blank is unknown.
     """
-    col = F.col(c) if isinstance(c, str) else c
-    norm = F.regexp_replace(F.lower(F.trim(col)), r"\s+", "")
+    norm = F.regexp_replace(F.lower(F.col(c) if isinstance(c, str) else c), r"\s+", "")
     return (
         F.when(norm == "done", "done")
         .when(norm == "inprogress", "in_progress")

@@ -39,13 +39,9 @@ def _recent(spark: SparkSession, tables_dir: str, count: int) -> DataFrame:
     return recent_batches(_tables(spark, tables_dir), count)
 
 
-def _normalized_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return normalize_null_tokens(_tables(spark, tables_dir).export_rows)
-
-
-def archive_rows(batches: DataFrame) -> DataFrame:
-    """The first-seen archive with every prepared column of the key's first row."""
-    return history.archive_table(batches)
+def archive_rows(batches: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """The first-seen archive with the asked columns, by default all, of the key's first row."""
+    return history.archive_table(batches, columns=columns)
 
 
 # ---- sources and preparation ------------------------------------------------------------
@@ -139,27 +135,29 @@ def unmapped_departments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---- filters ----------------------------------------------------------------------------
+# They test the columns as stored, so that they reach the scan; no value they select is a null token.
 
 def filter_period_list(spark: SparkSession, tables_dir: str,
                        periods=("2024-1A", "2024-SEM1")) -> DataFrame:
-    rows = _normalized_rows(spark, tables_dir)
-    return filters.filter_period_list(rows, periods).select("source_file", "material_id", "period")
+    rows = filters.filter_period_list(_tables(spark, tables_dir).export_rows, periods)
+    return normalize_null_tokens(rows).select("source_file", "material_id", "period")
 
 
 def filter_period_range(spark: SparkSession, tables_dir: str,
                         start: str = "2024-1B", end: str = "2024-2B") -> DataFrame:
-    rows = _normalized_rows(spark, tables_dir)
-    return filters.filter_period_range(rows, start, end).select("source_file", "material_id", "period")
+    labels = filters.period_labels(spark, start, end)
+    rows = filters.filter_period_list(_tables(spark, tables_dir).export_rows, labels)
+    return normalize_null_tokens(rows).select("source_file", "material_id", "period")
 
 
 def filter_academic_year(spark: SparkSession, tables_dir: str, year: int = 2024) -> DataFrame:
-    rows = _normalized_rows(spark, tables_dir)
-    return filters.filter_academic_year(rows, year).select("source_file", "material_id", "period")
+    rows = filters.filter_academic_year(_tables(spark, tables_dir).export_rows, year)
+    return normalize_null_tokens(rows).select("source_file", "material_id", "period")
 
 
 def export_scope_filter(spark: SparkSession, tables_dir: str, year: int = 2024) -> DataFrame:
-    rows = _normalized_rows(spark, tables_dir)
-    return filters.filter_export_scope(rows, year).select(
+    rows = filters.filter_export_scope(_tables(spark, tables_dir).export_rows, year)
+    return normalize_null_tokens(rows).select(
         "source_file", "material_id", "period", "classification")
 
 
@@ -397,33 +395,47 @@ def orphan_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return review.orphan_edits(t.sheet_edits, t.export_rows)
 
 
-def _archive_and_chosen(spark: SparkSession, tables_dir: str):
+def _archive_and_chosen(spark: SparkSession, tables_dir: str, columns: tuple[str, ...] | None = None):
     t = _tables(spark, tables_dir)
     batches = clean_batches(t)
-    return t, batches, archive_rows(batches), review.chosen_edits(t.sheet_files, t.sheet_edits)
+    return t, batches, archive_rows(batches, columns), review.chosen_edits(t.sheet_files, t.sheet_edits)
 
 
 def merge_final_data(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, _, archive, chosen = _archive_and_chosen(spark, tables_dir)
+    _, _, archive, chosen = _archive_and_chosen(spark, tables_dir, review.REVIEW_FIELDS)
     return review.merge_final_data(archive, chosen)
 
 
 def review_progress_by_faculty(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, _, archive, chosen = _archive_and_chosen(spark, tables_dir)
+    _, _, archive, chosen = _archive_and_chosen(spark, tables_dir, ("faculty",))
     return review.review_progress(archive, chosen)
 
 
 def review_turnaround(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, batches, archive, chosen = _archive_and_chosen(spark, tables_dir)
+    _, batches, archive, chosen = _archive_and_chosen(spark, tables_dir, ("faculty",))
     return review.review_turnaround(archive, chosen, history.first_seen(batches))
 
 
 def stale_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, batches, archive, chosen = _archive_and_chosen(spark, tables_dir)
+    _, batches, archive, chosen = _archive_and_chosen(spark, tables_dir, ("faculty",))
     known = chosen.join(archive.select("material_id"), "material_id", "left_semi")
     return review.stale_reviews(batches, known)
 
 
+def review_backlog_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open items per group by whole weeks since they were first listed."""
+    t = _tables(spark, tables_dir)
+    files = _file_dates(t.export_files, t.export_rows).where("has_rows")
+    listed = archive_rows(clean_batches(t), ("faculty", "export_date"))
+    return review.backlog_age(listed, review.chosen_edits(t.sheet_files, t.sheet_edits),
+                              files.agg(F.max("export_date").alias("today")))
+
+
+def worklist_staleness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listed items whose upstream state changed after they were listed."""
+    return lifecycle.changed_since_listed(_batches(spark, tables_dir))
+
+
 def classification_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, batches, archive, chosen = _archive_and_chosen(spark, tables_dir)
     labels = review.reviewer_labels(archive, chosen)

@@ -8,6 +8,8 @@ aggregated afterwards over small per-key flags.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -184,3 +186,25 @@ def deleted_upstream(batches: DataFrame, profile: Profile = DEFAULT_PROFILE) ->
                 F.col("l.last_change").alias("last_change"), F.col("l.export_date").alias("last_seen"),
                 "deleted_since")
     )
+
+
+def changed_since_listed(batches: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """Keys with a later batch whose tracked state differs from that of their first one.
+
+    ``changed_columns`` names the tracked columns that still differ in the key's last batch;
+    it is empty for an item that has returned to its listed state.
+    """
+    tracked = list(profile.tracked)
+    by_key = Window.partitionBy(profile.key).orderBy("batch_no")
+    listed = F.struct("export_date", group_label("faculty").alias("group"), *tracked)
+    rows = batches.select(profile.key, "batch_no", "export_date", "faculty", *tracked).withColumn(
+        "listed", F.first(listed).over(by_key))
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"listed.{c}")) for c in tracked])
+    last = rows.groupBy(profile.key).agg(
+        F.max(F.struct("batch_no", "listed", *tracked)).alias("last"),
+        F.min(F.when(~same, F.struct("batch_no", "export_date"))).alias("changed")).where("changed IS NOT NULL")
+    differing = F.array_compact(F.array(*[
+        F.when(~F.col(f"last.{c}").eqNullSafe(F.col(f"last.listed.{c}")), F.lit(c)) for c in tracked]))
+    return last.select(F.col("last.listed.group").alias("group"), profile.key,
+                       F.col("last.listed.export_date").alias("added_to_sheet_on"),
+                       F.col("changed.export_date").alias("changed_on"), differing.alias("changed_columns"))

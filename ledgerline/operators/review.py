@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.columns import date_anywhere_in_name, group_label, status_class, trim_blank
+from ledgerline.functions.columns import date_anywhere_in_name, group_label, status_class, trim_blank, trimmed
 from ledgerline.operators.common import bounded_broadcast
 from ledgerline.profile import ALL_ITEMS, DEFAULT_PROFILE, ENTRY_TAB, Profile
 
@@ -107,8 +107,8 @@ def validate_values(sheet_files: DataFrame, sheet_edits: DataFrame,
     """Per entry row of valid sheets: the reasons it fails the value lists, and validity."""
     rows = sheet_edits.join(valid_sheet_list(sheet_files, sheet_edits).select(
         F.col("file_path").alias("sheet_file")), "sheet_file", "left_semi")
-    bad_status = ~F.coalesce(F.trim("workflow_status").isin(*profile.statuses), F.lit(False))
-    bad_class = ~F.coalesce(F.trim("manual_classification").isin(*profile.classes), F.lit(False))
+    bad_status = ~F.coalesce(trimmed("workflow_status").isin(*profile.statuses), F.lit(False))
+    bad_class = ~F.coalesce(trimmed("manual_classification").isin(*profile.classes), F.lit(False))
     reasons = F.array_compact(F.array(
         F.when(bad_status, F.lit("bad_status")),
         F.when(bad_class, F.lit("bad_classification")),
@@ -168,6 +168,20 @@ def review_progress(archive: DataFrame, chosen: DataFrame, profile: Profile = DE
     )
 
 
+def backlog_age(listed: DataFrame, chosen: DataFrame, today: DataFrame,
+                profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """Per group and whole weeks since listing: items not marked done, and those never returned.
+
+    ``listed`` holds the key, faculty and listing date (``export_date``); ``today`` one row with
+    the date up to which age is counted.
+    """
+    items = listed.join(chosen.select(profile.key, "workflow_status", "edit_sheet"), profile.key, "left")
+    still_open = items.where(F.col("edit_sheet").isNull() | (status_class("workflow_status") != "done"))
+    weeks = F.floor(F.datediff("today", "export_date") / 7).cast("int")
+    return still_open.join(F.broadcast(today)).groupBy(group_label("faculty").alias("group"), weeks.alias("weeks")).agg(
+        F.count(F.lit(1)).alias("open_items"), F.count_if(F.col("edit_sheet").isNull()).alias("not_returned"))
+
+
 def review_turnaround(archive: DataFrame, chosen: DataFrame, first: DataFrame,
                       profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     """Per group: items marked done, lower median and maximum days from first export to sheet."""
@@ -222,7 +236,7 @@ def classification_agreement(labels: DataFrame, current: DataFrame,
 
 def reviewer_labels(archive: DataFrame, chosen: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     """Archive keys whose chosen classification, trimmed, is one of the list values."""
-    label = F.trim("manual_classification")
+    label = trimmed("manual_classification")
     return (
         chosen.where(label.isin(*profile.classes))
         .select(profile.key, label.alias("manual_classification"))

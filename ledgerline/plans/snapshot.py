@@ -1,8 +1,8 @@
-"""The prepared snapshot: every export's prepared rows, stored per export date.
+"""The prepared snapshot: every export's prepared rows, stored per export date and file.
 
-The snapshot is partitioned by ``retrieved_on`` (the export date), so a job that needs one
-export reads one partition, and rewriting an export replaces only its own partition
-(dynamic partition overwrite).
+The snapshot is partitioned by ``retrieved_on`` (the export date) and ``source_file``, so a job
+that needs one date reads its partitions only, and rewriting an export replaces only its own
+partition (dynamic partition overwrite), not that of another export of the same date.
 """
 
 from __future__ import annotations
@@ -15,17 +15,16 @@ from pyspark.sql import functions as F
 from ledgerline.operators.prepare import PREPARED_COLUMNS
 
 
-def write_snapshot(prepared: DataFrame, path: str, files_per_date: int = 8) -> None:
-    """Write prepared rows under ``path``, replacing only the export dates they contain.
+def write_snapshot(prepared: DataFrame, path: str) -> None:
+    """Write prepared rows under ``path``, replacing only the exports they contain.
 
-    Rows are spread over ``files_per_date`` hash slices of the key within each date, so
-    one large export is written by several tasks instead of one.
+    Rows are rebalanced by partition: adaptive execution splits a large export over several
+    write tasks and joins small ones, so the number of tasks follows the size of the data.
     """
-    slice_ = F.pmod(F.xxhash64("material_id"), F.lit(files_per_date))
-    (prepared.repartition("retrieved_on", slice_)
+    (prepared.hint("rebalance", "retrieved_on", "source_file")
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("retrieved_on")
+     .partitionBy("retrieved_on", "source_file")
      .parquet(path))
 
 
@@ -37,7 +36,7 @@ def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """Rows of the greatest export date present.
 
     The date comes from the partition folders in the file listing (no scan), and as a
-    literal filter it prunes the read to that one partition.
+    literal filter it prunes the read to that date's partitions.
     """
     snap = spark.read.parquet(path)
     dates = [m.group(1) for m in (re.search(r"retrieved_on=(\d{4}-\d{2}-\d{2})", f) for f in snap.inputFiles()) if m]

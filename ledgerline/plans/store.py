@@ -17,6 +17,7 @@ driver to resolve paths, like a file listing.
 
 from __future__ import annotations
 
+import json
 import uuid
 from dataclasses import dataclass
 
@@ -28,6 +29,7 @@ LEDGER_SCHEMA = T.StructType([
     T.StructField("commit_no", T.IntegerType(), False),
     T.StructField("table_name", T.StringType(), False),
     T.StructField("paths", T.ArrayType(T.StringType()), False),
+    T.StructField("schema", T.StringType()),
 ])
 
 
@@ -89,11 +91,18 @@ class TableStore:
 
     # -- reading ----------------------------------------------------------------------
     def read(self, table: str, schema: T.StructType | None = None) -> DataFrame | None:
-        """The committed state of ``table``; a missing table reads as empty (or None)."""
+        """The committed state of ``table``; a missing table reads as empty (or None).
+
+        Without ``schema`` the column types are those written, also for partition columns,
+        whose folder names would otherwise be read as numbers or dates where they look so.
+        """
         paths = self.paths(table)
         if not paths:
             return self.spark.createDataFrame([], schema) if schema is not None else None
         reader = self.spark.read.option("basePath", f"{self.root}/{table}")
+        if schema is None:
+            last = max((r for r in self._ledger() if r.table_name == table), key=lambda r: r.commit_no)
+            schema = T.StructType.fromJson(json.loads(last.schema)) if last.schema else None
         if schema is not None:
             reader = reader.schema(T.StructType(schema.fields + [T.StructField("part", T.StringType())]))
         return reader.parquet(*paths).drop("part")
@@ -111,7 +120,7 @@ class TableStore:
                 writer = writer.partitionBy(*w.partition_by)
             writer.parquet(path)
             before = self.paths(table) if w.mode == "append" else []
-            entries.append((number, table, before + [path]))
+            entries.append((number, table, before + [path], w.df.schema.json()))
         (self.spark.createDataFrame(entries, LEDGER_SCHEMA).coalesce(1)
          .write.mode("append").parquet(f"{self.root}/_commits"))
         self._cached = None

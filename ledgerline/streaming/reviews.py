@@ -17,6 +17,7 @@ from ledgerline.functions.columns import date_anywhere_in_name, trim_blank
 from ledgerline.operators.common import bounded_broadcast
 from ledgerline.plans.store import TableStore, Write
 from ledgerline.profile import ALL_ITEMS, ENTRY_TAB
+from ledgerline.streaming.exports import NO_FILE_AGE_LIMIT
 
 EDIT_SCHEMA = T.StructType([
     T.StructField("sheet_file", T.StringType()), T.StructField("url", T.StringType()),
@@ -55,7 +56,7 @@ def review_status_stream(spark: SparkSession, sheets_dir: str, sheet_files: Data
     sheets = bounded_broadcast(workbook_sheets(sheet_files), sheet_files)
     edits = (
         spark.readStream.schema(EDIT_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
-        .option("maxFileAge", "3650d")
+        .option("maxFileAge", NO_FILE_AGE_LIMIT)
         .parquet(sheets_dir)
         .where(F.col("material_id").isNotNull())
         .join(sheets, "sheet_file")
