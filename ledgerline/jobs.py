@@ -500,9 +500,9 @@ def refresh_living_worklists(spark: SparkSession, tables_dir: str, work_dir: str
     """Refresh the living lists from the exports; per group and export, the list sizes."""
     from ledgerline.plans.worklists import append_unlisted, refresh_report
     t = _tables(spark, tables_dir)
-    batches = clean_batches(t)
-    append_unlisted(_store(spark, "worklists", work_dir), batches)
-    return refresh_report(batches, ordered_files(t))
+    store = _store(spark, "worklists", work_dir)
+    append_unlisted(store, clean_batches(t))
+    return refresh_report(store, ordered_files(t))
 
 
 def distribute_faculty_worklists(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -564,6 +564,5 @@ def import_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ledgerline.functions.headers import normalized_names, restore_columns
     from ledgerline.sources.tables import EXPORT_COLUMNS
     _, _, archive, chosen = _archive_and_chosen(spark, tables_dir)
-    final = review.merge_final_data(archive, chosen)
-    rows = review.import_rows(archive, final, EXPORT_COLUMNS)
+    rows = review.import_rows(archive, chosen, EXPORT_COLUMNS)
     return restore_columns(rows, dict(zip(normalized_names(EXPORT_HEADERS), EXPORT_HEADERS)))

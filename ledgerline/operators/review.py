@@ -244,16 +244,16 @@ def reviewer_labels(archive: DataFrame, chosen: DataFrame, profile: Profile = DE
     )
 
 
-def import_rows(archive: DataFrame, final: DataFrame, export_columns: tuple[str, ...],
+def import_rows(archive: DataFrame, chosen: DataFrame, export_columns: tuple[str, ...],
                 profile: Profile = DEFAULT_PROFILE) -> DataFrame:
-    """Finished items for the upstream import: status exactly ``Done`` and a listed class.
+    """Finished items for the upstream import: the reviewer set ``Done`` and a listed class.
 
     Each item's archived export row carries the reviewers' final values; the columns are
     the export's own, so the caller can restore the upstream headers.
     """
-    done = final.where(
-        (F.col("workflow_status") == "Done") & F.col("manual_classification").isin(*profile.classes))
+    finished = chosen.where(
+        (trimmed("workflow_status") == "Done") & trimmed("manual_classification").isin(*profile.classes))
+    final = merge_final_data(archive, finished, profile).where(F.col("edit_sheet").isNotNull())
     reviewed = [c for c in REVIEW_FIELDS if c in export_columns]
     base = archive.select(*[c for c in export_columns if c not in reviewed])
-    return base.join(done.select(profile.key, *reviewed, "workflow_status").withColumnRenamed(
-        "workflow_status", "_status"), profile.key, "inner").select(*export_columns)
+    return base.join(final.select(profile.key, *reviewed), profile.key, "inner").select(*export_columns)

@@ -1,33 +1,38 @@
 """Reviewers' worklists: the living master list, per-group lists and weekly distributions.
 
-Living lists are append-only: an item is listed once, from the first export holding it,
-and listed rows never change, so reviewers' columns survive every refresh.  Lists live in
-a :class:`~ledgerline.plans.store.TableStore`; each refresh appends a new part (or skips
-the write when nothing is added), so the previous list version stays readable.
+Living lists are append-only: an item is listed once, with its whole prepared row from the
+first export holding it, and a refresh never changes listed rows, so what reviewers entered
+survives it.  Lists live in a :class:`~ledgerline.plans.store.TableStore`; each refresh
+appends a new part (or skips the write when nothing is added), so the previous list version
+stays readable.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ledgerline.functions.columns import group_label
+from ledgerline.functions.columns import group_label, trim_blank
 from ledgerline.operators import history
+from ledgerline.operators.prepare import PREPARED_COLUMNS
 from ledgerline.plans.store import TableStore, Write
 from ledgerline.profile import ALL_ITEMS, DEFAULT_PROFILE, Profile
 
+LISTED_COLUMNS = PREPARED_COLUMNS + ("added_to_sheet_on",)
 MASTER_COLUMNS = ("material_id", "added_to_sheet_on", "faculty", "department", "title", "status", "last_change")
 GROUP_COLUMNS = ("group", "material_id", "added_to_sheet_on")
 
 
 def first_listing(batches: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
-    """One row per key from its first batch, stamped with that batch's export date."""
-    cols = ("export_date", "batch_no", "n_batches", "faculty", "department", "title", "status", "last_change")
+    """One prepared row per key from its first batch, stamped with that batch's export date."""
     return (
-        history.archive_table(batches, profile, cols)
+        history.archive_table(batches, profile, PREPARED_COLUMNS + ("export_date",))
         .withColumnRenamed("export_date", "added_to_sheet_on")
-        .withColumn("group", group_label("faculty"))
+        .select(*LISTED_COLUMNS, group_label("faculty").alias("group"))
     )
 
 
@@ -40,13 +45,13 @@ def append_unlisted(store: TableStore, batches: DataFrame, profile: Profile = DE
     delta = first_listing(batches, profile)
     if listed is not None:
         delta = delta.join(listed.select(profile.key), profile.key, "left_anti")
-    delta = delta.select(*MASTER_COLUMNS, "group").persist()
+    delta = delta.persist()
     try:
         if delta.isEmpty():
             return False
         store.commit({
-            "master_list": Write(delta.select(*MASTER_COLUMNS), "append"),
-            "group_lists": Write(delta.select(*GROUP_COLUMNS), "append", ("group",)),
+            "master_list": Write(delta.select(*LISTED_COLUMNS), "append"),
+            "group_lists": Write(delta.select(*LISTED_COLUMNS, "group"), "append", ("group",)),
         })
         return True
     finally:
@@ -61,6 +66,21 @@ def group_lists(store: TableStore) -> DataFrame:
     return store.read("group_lists").select(*GROUP_COLUMNS)
 
 
+def enter_edits(store: TableStore, edits: DataFrame, profile: Profile = DEFAULT_PROFILE) -> None:
+    """Enter reviewers' values into the listed rows of the group lists.
+
+    ``edits`` has one row per key with the reviewer columns (as ``review.chosen_edits`` gives
+    them).  A blank value keeps the listed one, and no row moves to another group.
+    """
+    lists = store.read("group_lists")
+    if lists is None:
+        return
+    entered = edits.select(profile.key, *[trim_blank(c).alias(f"_e_{c}") for c in profile.reviewer])
+    rows = lists.join(entered, profile.key, "left").select(*[
+        F.coalesce(f"_e_{c}", c).alias(c) if c in profile.reviewer else F.col(c) for c in lists.columns])
+    store.commit({"group_lists": Write(rows, "replace", ("group",))})
+
+
 def sync_group_lists(store: TableStore, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     """Bring the group lists level with the master list; a missing group list is empty.
 
@@ -71,10 +91,10 @@ def sync_group_lists(store: TableStore, profile: Profile = DEFAULT_PROFILE) -> D
     if master is None:
         return None
     held = store.read("group_lists")
-    todo = master.withColumn("group", group_label("faculty"))
+    todo = master.select(*LISTED_COLUMNS, group_label("faculty").alias("group"))
     if held is not None:
-        todo = todo.join(held.select(profile.key), profile.key, "left_anti")
-    todo = todo.select(*GROUP_COLUMNS).persist()
+        todo = todo.join(held.select(profile.key), profile.key, "left_anti").select(*LISTED_COLUMNS, "group")
+    todo = todo.persist()
     try:
         if not todo.isEmpty():
             store.commit({"group_lists": Write(todo, "append", ("group",))})
@@ -83,17 +103,19 @@ def sync_group_lists(store: TableStore, profile: Profile = DEFAULT_PROFILE) -> D
     return group_lists(store)
 
 
-def refresh_report(batches: DataFrame, files: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+def refresh_report(store: TableStore, files: DataFrame) -> DataFrame:
     """Per group and export: rows listed before it, rows it adds and rows listed after.
 
-    Computed from each key's first batch: additions per (group, batch) are counted, each
-    group's batches from its first addition onwards are generated with ``sequence`` (a
+    Counts the stored group lists by the export each row was listed from.  Each group's
+    exports from its first addition onwards are generated with ``sequence`` (a
     groups-by-exports table, both bounded by the listing), and running sums give the
     list sizes.
     """
-    first = first_listing(batches, profile)
-    added = first.groupBy("group", "batch_no").agg(
-        F.count(F.lit(1)).alias("added"), F.max("n_batches").alias("n_batches"))
+    listed = store.read("group_lists", T.StructType().add("group", "string").add("source_file", "string"))
+    added = (
+        listed.groupBy("group", "source_file").agg(F.count(F.lit(1)).alias("added"))
+        .join(files.select("source_file", "batch_no", "n_batches"), "source_file").drop("source_file")
+    )
     grid = (
         added.groupBy("group").agg(F.min("batch_no").alias("_from"), F.max("n_batches").alias("_to"))
         .select("group", F.explode(F.sequence("_from", "_to")).alias("batch_no"))
@@ -112,11 +134,12 @@ def write_distribution(rows: DataFrame, root: str, export_date) -> str:
     """Write one list per group and an all-items list of the same rows, never overwriting.
 
     Lists of one export date go to ``<root>/<DD_MM_YYYY>`` (``group=<g>`` folders and
-    ``all_items``) in one partitioned write each.  If lists of that date exist already,
-    the write takes the next free suffix ``_1``, ``_2``, ...  Returns the folder used.
+    ``all_items``) in one partitioned write each, with the rows per group in ``counts``.  If
+    lists of that date exist already, the write takes the next free suffix ``_1``, ``_2``, ...
+    Returns the folder used.
     """
     stamp = export_date.strftime("%d_%m_%Y")
-    for n in range(10_000):
+    for n in count():
         folder = f"{root}/{stamp}" + (f"_{n}" if n else "")
         try:
             rows.write.mode("errorifexists").partitionBy("group").parquet(f"{folder}/groups")
@@ -125,5 +148,5 @@ def write_distribution(rows: DataFrame, root: str, export_date) -> str:
                 continue
             raise
         rows.drop("group").write.mode("errorifexists").parquet(f"{folder}/{ALL_ITEMS}")
+        rows.groupBy("group").agg(F.count(F.lit(1)).alias("rows")).write.parquet(f"{folder}/counts")
         return folder
-    raise RuntimeError(f"no free list folder for {stamp} under {root}")

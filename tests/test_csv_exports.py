@@ -3,7 +3,7 @@
 import datetime as dt
 import os
 
-from ledgerline.sources.csv_exports import read_csv_exports
+from ledgerline.sources.csv_exports import read_csv_exports, skipped_csv_exports
 
 
 def _write(path, text):
@@ -33,3 +33,19 @@ def test_tokens_quotes_and_header_orders(spark, scratch):
     assert rows[4].title == "Plain" and rows[4].pages == 7 and rows[4].department == "B-X: Name"
     assert rows[4].remarks is None and rows[4].period is None
     assert rows[4].source_file.endswith("export_09_09_2024.csv")
+
+
+def test_odd_files_are_read_or_listed(spark, scratch):
+    # Made-up export files: empty, without a key column, a header twice, and a very long header.
+    _write(f"{scratch}/drop/empty.csv", "")
+    _write(f"{scratch}/drop/keyless.csv", "Title,Pages\nx,1\n")
+    _write(f"{scratch}/drop/twice.csv", "Material id,Title,Title\n5,first,second\n")
+    extra = ",".join(f"Extra column {i}" for i in range(5000))
+    _write(f"{scratch}/drop/long.csv", f"Material id,{extra},Title\n6{',' * 5001}last\n")
+    # One file by a file: path without slashes for the host, the others by a local path.
+    paths = [f"file:{scratch}/drop/long.csv"] + [f"{scratch}/drop/{n}.csv" for n in ("empty", "keyless", "twice")]
+    rows = {r.material_id: r.title for r in read_csv_exports(spark, paths).collect()}
+    assert rows == {5: "first", 6: "last"}
+    skipped = {r.file_path.rsplit("/", 1)[-1]: r.reason for r in skipped_csv_exports(spark, paths).collect()}
+    assert skipped == {"empty.csv": "empty", "keyless.csv": "no column material_id"}
+    assert read_csv_exports(spark, [f"{scratch}/drop/empty.csv"]).count() == 0

@@ -16,3 +16,4 @@ def test_second_write_takes_a_new_folder(spark, scratch):
     groups = {r.group for r in spark.read.parquet(f"{first}/groups").select("group").distinct().collect()}
     assert groups == {"FAC", "no_faculty_found"}
     assert spark.read.parquet(f"{first}/all_items").count() == 3
+    assert {tuple(r) for r in spark.read.parquet(f"{first}/counts").collect()} == {("FAC", 2), ("no_faculty_found", 1)}
