@@ -4,8 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerline.operators.common import bounded_broadcast
 from ledgerline.plans.store import work_root
 
+# Ids broadcast to pick documents from a scan; with more, the pick is a shuffle join.
+PICKED_IDS = 2_000_000
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` under the session's shared checkpoint folder and read it back.
@@ -19,3 +23,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
+
+
+def with_ids(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose doc_id the stored table ``wanted`` holds, picked during the scan."""
+    return docs.join(bounded_broadcast(wanted.select("doc_id").distinct(), wanted, PICKED_IDS), "doc_id", "left_semi")

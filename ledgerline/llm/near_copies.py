@@ -21,15 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import components
-from ledgerline.llm.frames import read_table, stored
+from ledgerline.llm.frames import PICKED_IDS, read_table, stored, with_ids
 from ledgerline.llm.words import byte_codes, mixed, shingle_set, utf8, window_hashes
 from ledgerline.operators.common import bounded_broadcast
 
 ROWS = 2
 MAX_MISS = 2e-4
 CLASSES = 64
-# Ids broadcast to pick documents from a scan; with more, the pick is a shuffle join.
-PICKED_IDS = 2_000_000
 
 
 def collection_count(similarity: float, rows: int = ROWS, max_miss: float = MAX_MISS) -> int:
@@ -124,8 +122,7 @@ def _links(docs: DataFrame, signed: DataFrame, nodes: DataFrame, members: DataFr
            percent: int) -> DataFrame:
     found = members.select("node").distinct()
     wanted = stored(nodes.join(found, "node").select("node", "digest", "n", "some_id"), "candidates")
-    picked = bounded_broadcast(wanted.select(F.col("some_id").alias("doc_id")).distinct(), wanted, PICKED_IDS)
-    texts = docs.where("doc_id IS NOT NULL").join(picked, "doc_id", "left_semi")
+    texts = with_ids(docs.where("doc_id IS NOT NULL"), wanted.withColumnRenamed("some_id", "doc_id"))
     if wanted.where("some_id IS NULL").limit(1).count():
         texts = texts.unionByName(docs.where("doc_id IS NULL"))
     sets = stored(shingle_sets(texts, words).join(wanted.select("digest", "node"), "digest")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from ledgerline.llm.frames import read_table, stored
+from ledgerline.llm.frames import read_table, stored, with_ids
 from ledgerline.llm.passages import with_text
 from ledgerline.llm.words import byte_codes, mixed, segment_hashes, utf8, word_hashes, word_starts
 
@@ -92,8 +92,9 @@ def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Data
     lines = stored(lines.join(common, "leaf"), "common_lines")
     counted = lines.groupBy("leaf", "line").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id"))
     # One document supplies the tokens of each distinct line.
-    asked = counted.groupBy("doc_id").agg(F.collect_list("line").alias("lines"))
-    texts = docs.selectExpr("CAST(doc_id AS long) AS doc_id", "text").join(asked, "doc_id").select("text", "lines")
+    asked = stored(counted.groupBy("doc_id").agg(F.collect_list("line").alias("lines")), "asked")
+    texts = (with_ids(docs.selectExpr("CAST(doc_id AS long) AS doc_id", "text"), asked).join(asked, "doc_id")
+             .select("text", "lines"))
     tokens = (_tokens(texts).join(counted.select("leaf", "line", "n"), ["leaf", "line"])
               .select("leaf", "line", "n", F.posexplode("tokens").alias("place", "token")))
     tokens = stored(tokens, "tokens")
