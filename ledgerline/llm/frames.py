@@ -9,15 +9,25 @@ from ledgerline.plans.store import work_root
 
 # Ids broadcast to pick documents from a scan; with more, the pick is a shuffle join.
 PICKED_IDS = 2_000_000
+# Whole texts sent to a Python worker at once; the usual 10,000 take much memory on both sides.
+BATCH_ROWS = 1_000
+_BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` under the session's shared checkpoint folder and read it back.
 
-    This cuts the lineage, so an executor lost later costs no recomputation of ``df``.
+    This cuts the lineage, so an executor lost later costs no recomputation of ``df``.  The
+    session's batch size for Python workers is lowered during the write and then restored.
     """
     path = work_root(df.sparkSession, name)
-    df.write.parquet(path)
+    settings = df.sparkSession.conf
+    before = int(settings.get(_BATCH_SETTING))
+    settings.set(_BATCH_SETTING, str(min(before, BATCH_ROWS) if before > 0 else BATCH_ROWS))
+    try:
+        df.write.parquet(path)
+    finally:
+        settings.set(_BATCH_SETTING, str(before))
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
