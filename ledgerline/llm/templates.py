@@ -2,9 +2,11 @@
 
 Lines are parsed by a tree of fixed depth, as log messages are: the first level is the number
 of tokens, the next ones are the leading tokens, where anything with a digit counts as a
-variable field.  In a leaf that enough documents reach, a token is part of the template if
-enough documents have it at that place; any other token is a variable field too.  Lines of a
-template that many documents share are dropped everywhere but in the first of them.
+variable field.  In a leaf that enough documents reach, the tokens of a line are ranked by how
+often the leaf has them at that place.  Values of a variable field are rarer than the fixed
+tokens around them, however large the leaf is, so the template of a line is among its sets of
+most frequent tokens.  Lines of a template that many documents share are dropped everywhere
+but in the first of them.
 """
 
 from __future__ import annotations
@@ -96,15 +98,19 @@ def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Data
     texts = (with_ids(docs.selectExpr("CAST(doc_id AS long) AS doc_id", "text"), asked).join(asked, "doc_id")
              .select("text", "lines"))
     tokens = (_tokens(texts).join(counted.select("leaf", "line", "n"), ["leaf", "line"])
-              .select("leaf", "line", "n", F.posexplode("tokens").alias("place", "token")))
+              .select("leaf", "line", "n", (FIXED_SHARE * F.size("tokens")).alias("least"),
+                      F.posexplode("tokens").alias("place", "token"))
+              .where(f"token <> {int(_VARIABLE)}"))
     tokens = stored(tokens, "tokens")
-    fixed = (tokens.where(f"token <> {int(_VARIABLE)}").groupBy("leaf", "place", "token").agg(F.sum("n").alias("docs"))
-             .where(f"docs >= {min_documents}").select("leaf", "place", "token", F.lit(1).alias("fixed")))
-    templates = (tokens.join(fixed, ["leaf", "place", "token"], "left").groupBy("leaf", "line")
-                 .agg(F.count("*").alias("size"), F.count("fixed").alias("fixed"),
-                      F.expr("bit_xor(CASE WHEN fixed = 1 THEN xxhash64(place, token) END)").alias("template"))
-                 .where(f"fixed >= {FIXED_SHARE} * size"))
-    found = lines.join(templates.select("leaf", "line", "template"), ["leaf", "line"])
+    frequent = (tokens.groupBy("leaf", "place", "token").agg(F.sum("n").alias("uses"))
+                .where(f"uses >= {min_documents}"))
+    # Equally frequent tokens enter a set together, as they are peers in the window's order.
+    ranked = "OVER (PARTITION BY leaf, line ORDER BY uses DESC)"
+    templates = (tokens.join(frequent, ["leaf", "place", "token"])
+                 .selectExpr("leaf", "line", "least", f"count(*) {ranked} AS fixed",
+                             f"bit_xor(xxhash64(place, token)) {ranked} AS template")
+                 .where("fixed >= least").select("leaf", "line", "template").distinct())
+    found = lines.join(templates, ["leaf", "line"])
     first = (found.groupBy("leaf", "template").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"))
              .where(f"n >= {min_documents}").select("leaf", "template", "first"))
     return (found.join(first, ["leaf", "template"]).where("doc_id > first")

@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from ledgerline.llm.templates import deduplicated_lines, without_recurring_lines
 
 
@@ -27,5 +29,14 @@ def test_templates_stay_in_the_first_document_only(spark):
     assert left.columns == docs.columns and {x.doc_id for x in left.collect()} == set(got) - {203}
 
 
+@pytest.mark.parametrize("n", [500, 20_000])
+def test_common_values_of_variable_fields_hide_no_template(spark, n):
+    r = random.Random(3)
+    rows = [(i, f"Posted in the s{'abcdefghij'[r.randrange(10)]}{'abcdefghij'[r.randrange(10)]} section by "
+                f"{'abcdefghij'[r.randrange(10)]}{'abcdefghij'[r.randrange(10)]}") for i in range(n)]
+    got = deduplicated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert [x.row.doc_id for x in got.where("n_removed = 0").collect()] == [0]
+
+
 def test_empty_table(spark):
     assert deduplicated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
