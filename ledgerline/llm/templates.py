@@ -90,6 +90,7 @@ def _tokens(docs: DataFrame) -> DataFrame:
 def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """(doc_id, lines): digests of each document's lines whose template an earlier document has."""
     lines = stored(_lines(docs), "lines")
+    # Rows are at least as many as documents, so these two limits only save work; the last one decides.
     common = lines.groupBy("leaf").agg(F.count("*").alias("n")).where(f"n >= {min_documents}").select("leaf")
     lines = stored(lines.join(common, "leaf"), "common_lines")
     counted = lines.groupBy("leaf", "line").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id"))
@@ -111,7 +112,7 @@ def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Data
                              f"bit_xor(xxhash64(place, token)) {ranked} AS template")
                  .where("fixed >= least").select("leaf", "line", "template").distinct())
     found = lines.join(templates, ["leaf", "line"])
-    first = (found.groupBy("leaf", "template").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"))
+    first = (found.groupBy("leaf", "template").agg(F.count_distinct("doc_id").alias("n"), F.min("doc_id").alias("first"))
              .where(f"n >= {min_documents}").select("leaf", "template", "first"))
     return (found.join(first, ["leaf", "template"]).where("doc_id > first")
             .groupBy("doc_id").agg(F.collect_set("line").alias("lines")))

@@ -38,5 +38,13 @@ def test_common_values_of_variable_fields_hide_no_template(spark, n):
     assert [x.row.doc_id for x in got.where("n_removed = 0").collect()] == [0]
 
 
+def test_a_document_counts_once_however_many_lines_it_has(spark):
+    rows = [(i, "\n".join(f"Measured at station {k} on day {i}" for k in range(12))) for i in range(9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert deduplicated_lines(docs).where("n_removed > 0").count() == 0
+    more = docs.union(spark.createDataFrame([(9, "Measured at station 5 on day 9")], docs.schema))
+    assert deduplicated_lines(more).where("n_removed > 0").count() == 9
+
+
 def test_empty_table(spark):
     assert deduplicated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
