@@ -26,8 +26,10 @@ from ledgerline.llm.words import byte_codes, mixed, segment_hashes, utf8, word_h
 LEADING_TOKENS = 3
 # Fewest documents that make a leaf, a token or a template recurring.
 MIN_DOCUMENTS = 10
-# Least share of a template's tokens that must be fixed.
+# Least share of a template's tokens that must be fixed; in lines of up to so many tokens,
+# such as "Page 3 of 12", tokens with digits don't count against it.
 FIXED_SHARE = 0.6
+SHORT_TOKENS = 6
 _VARIABLE = np.uint64(1)
 
 
@@ -98,8 +100,9 @@ def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Data
     asked = stored(counted.groupBy("doc_id").agg(F.collect_list("line").alias("lines")), "asked")
     texts = (with_ids(docs.selectExpr("CAST(doc_id AS long) AS doc_id", "text"), asked).join(asked, "doc_id")
              .select("text", "lines"))
+    words = f"size(CASE WHEN size(tokens) > {SHORT_TOKENS} THEN tokens ELSE array_remove(tokens, {int(_VARIABLE)}L) END)"
     tokens = (_tokens(texts).join(counted.select("leaf", "line", "n"), ["leaf", "line"])
-              .select("leaf", "line", "n", (FIXED_SHARE * F.size("tokens")).alias("least"),
+              .select("leaf", "line", "n", F.expr(f"{FIXED_SHARE} * {words}").alias("least"),
                       F.posexplode("tokens").alias("place", "token"))
               .where(f"token <> {int(_VARIABLE)}"))
     tokens = stored(tokens, "tokens")

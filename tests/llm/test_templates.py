@@ -46,5 +46,12 @@ def test_a_document_counts_once_however_many_lines_it_has(spark):
     assert deduplicated_lines(more).where("n_removed > 0").count() == 9
 
 
+def test_short_lines_with_number_fields(spark):
+    rows = [(i, f"Page {i} of {i + 9}\nVersion {i}.0\n{'abcdefghijkl'[i]} {i}") for i in range(12)]
+    got = {x.row.doc_id: x.kept_text for x in
+           deduplicated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: text if i == 0 else text.split("\n")[2] for i, text in rows}
+
+
 def test_empty_table(spark):
     assert deduplicated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
