@@ -1,10 +1,12 @@
 """Repeated passages removed by content-defined chunking.
 
-A gear rolling hash over the last 16 bytes chooses chunk ends among word ends, and sentences
-and lines always end a chunk.  Where a chunk ends depends on the text around it alone, so
-text inserted or removed elsewhere moves no other chunk.  Chunks are compared by digest over
-all documents, and a run of repeated chunks long enough to be a passage is cut out everywhere
-but in the first document that has it.
+A gear rolling hash over the last 16 bytes chooses chunk ends among word ends: the least hash
+of any eight in a row ends a chunk, and so do sentences and lines.  Where a chunk ends depends
+on the text around it alone, so text inserted or removed elsewhere moves no other chunk, and no
+chunk is longer than eight words.  Few words are thus lost at the ends of a passage that begins
+and ends in mid-sentence.  Chunks this short recur by chance, so pairs of neighbours are
+compared by digest over all documents.  A run of repeated pairs long enough to be a passage is
+cut out everywhere but in the first document that has it.
 """
 
 from __future__ import annotations
@@ -18,13 +20,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from ledgerline.llm.frames import read_table, stored
-from ledgerline.llm.words import BYTE_VALUES, byte_codes, segment_hashes, utf8, word_ends, word_hashes, word_starts
+from ledgerline.llm.words import (
+    BYTE_VALUES, byte_codes, segment_hashes, utf8, window_hashes, word_ends, word_hashes, word_starts,
+)
 
 # Fewest words in a row that count as a repeated passage.
 PASSAGE_WORDS = 25
 _GEAR = (BYTE_VALUES >> np.uint64(32)).astype(np.uint32)
-# One word end in 16 ends a chunk; these bits depend on the last 16 bytes at least.
-_MASK = np.uint32(0b1111 << 15)
+# Most words in a chunk, as a power of two.
+_LONGEST = 3
+# These bits of a gear hash depend on the last 16 bytes alone.
+_MASK = np.uint32(0xFFFF)
 _STOPS = np.zeros(256, dtype=np.bool_)
 _STOPS[list(b".!?")] = True
 
@@ -40,6 +46,21 @@ def gear_hashes(codes: np.ndarray) -> np.ndarray:
     return h
 
 
+def least_of_any(values: np.ndarray, power: int = _LONGEST) -> np.ndarray:
+    """Where a value is the least of some ``2 ** power`` values in a row."""
+    width = 1 << power
+    if len(values) < width:
+        return np.zeros(len(values), dtype=np.bool_)
+    least = values
+    for k in range(power):
+        least = np.minimum(least[:-(1 << k)], least[1 << k:])
+    # The greatest of the minima of all rows that a value is in.
+    most = np.pad(least, width - 1)
+    for k in range(power):
+        most = np.maximum(most[:-(1 << k)], most[1 << k:])
+    return values == most
+
+
 def chunks(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First byte, number of words and digest of each chunk of words."""
     starts = word_starts(codes)
@@ -49,26 +70,36 @@ def chunks(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     gear = gear_hashes(codes)
     breaks = np.concatenate(([0], np.cumsum(codes == 10)))
     before = word_ends(codes)[:-1]
-    ends = (gear[before] & _MASK == 0) | _STOPS[codes[before]] | (breaks[starts[1:]] > breaks[before])
+    stops = _STOPS[codes[before]] | (breaks[starts[1:]] > breaks[before])
+    ends = stops | least_of_any(np.where(stops, np.uint32(0), (gear[before] & _MASK) + np.uint32(1)))
     first = np.concatenate(([0], np.flatnonzero(ends) + 1))
     return starts[first], np.diff(np.append(first, len(starts))), segment_hashes(words, first)
 
 
+def pairs(digests: np.ndarray) -> np.ndarray:
+    """One digest per pair of neighbouring chunks; a single chunk stands for itself."""
+    return window_hashes(digests, min(2, len(digests))) if len(digests) else digests
+
+
 def without_repeats(text: str | None, repeated: np.ndarray, passage_words: int = PASSAGE_WORDS) -> tuple[str | None, int]:
-    """The text without passages of repeated chunks, and how many words went.
+    """The text without passages of repeated pairs of chunks, and how many words went.
 
-    A chunk is repeated if an earlier document has it or an earlier place of this text.
+    A pair is repeated if an earlier document has it or an earlier place of this text.
     """
     data = utf8(text)
     codes = byte_codes(data)
     at, sizes, digests = chunks(codes)
     if not len(at):
         return text, 0
-    again = np.ones(len(at), dtype=np.bool_)
-    again[np.unique(digests, return_index=True)[1]] = False
-    again |= np.isin(digests, repeated)
-    if not again.any():
+    both = pairs(digests)
+    known = np.ones(len(both), dtype=np.bool_)
+    known[np.unique(both, return_index=True)[1]] = False
+    known |= np.isin(both, repeated)
+    if not known.any():
         return text, 0
+    again = np.zeros(len(at), dtype=np.bool_)
+    again[:len(both)] = known
+    again[len(at) - len(both):] |= known
     edges = np.flatnonzero(np.diff(np.concatenate(([False], again, [False])).astype(np.int8)))
     total = np.concatenate(([0], np.cumsum(sizes)))
     stops, parts, last, gone = np.append(at, len(data)), [], 0, 0
@@ -79,12 +110,12 @@ def without_repeats(text: str | None, repeated: np.ndarray, passage_words: int =
     return (b"".join([*parts, data[last:]]).decode("utf-8", "surrogatepass"), int(gone)) if gone else (text, 0)
 
 
-def _chunk_table(docs: DataFrame) -> DataFrame:
-    """Distinct (digest, doc_id) of all chunks."""
+def _pair_table(docs: DataFrame) -> DataFrame:
+    """Distinct (digest, doc_id) of all pairs of chunks."""
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for s in range(0, len(batch), 1000):
-                found = [np.unique(chunks(byte_codes(utf8(t)))[2]) for t in batch["text"][s:s + 1000]]
+                found = [np.unique(pairs(chunks(byte_codes(utf8(t)))[2])) for t in batch["text"][s:s + 1000]]
                 ids = np.repeat(batch["doc_id"].to_numpy()[s:s + 1000], [len(f) for f in found])
                 yield pd.DataFrame({"digest": np.concatenate(found).view(np.int64), "doc_id": ids})
 
@@ -99,7 +130,7 @@ def deduplicated(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFra
     compared nor changed across documents, null and empty texts stay as they are, and rows
     that repeat a doc_id are compared as one document.
     """
-    table = stored(_chunk_table(docs), "chunks")
+    table = stored(_pair_table(docs), "chunk_pairs")
     shared = (table.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
               .where("first < last").select("digest", "first"))
     repeated = (table.join(shared, "digest").where("doc_id > first").groupBy("doc_id")

@@ -47,6 +47,18 @@ def test_passages_stay_in_the_first_document_only(spark):
     assert left.columns == docs.columns and {r.doc_id for r in left.collect()} == set(got) - {33}
 
 
+def test_passages_in_text_without_sentence_marks(spark):
+    r = random.Random(8)
+    plain = lambda words: prose(r, words).replace(".", "")
+    rows = []
+    for i in range(0, 400, 2):
+        passage = plain(51)
+        rows += [(i, f"{plain(40)} {passage} {plain(40)}"), (i + 1, f"{plain(40)} {passage} {plain(40)}")]
+    got = {x.row.doc_id: x.n_removed for x in
+           deduplicated(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(got[i] == 0 and 25 <= got[i + 1] <= 51 for i in range(0, 400, 2))
+
+
 def test_repeats_inside_one_text_and_empty_table(spark):
     passage = prose(random.Random(6), 60)
     docs = spark.createDataFrame([(1, f"{passage}\n{passage}\nend")], "doc_id long, text string")
