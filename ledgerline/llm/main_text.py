@@ -3,12 +3,18 @@
 A page is cut into blocks.  The first pass decides what it can: markup that names its part of
 the page, links, length and the share of function words.  The second pass gives each block
 left open, mostly short ones, the label of its nearest decided neighbours.
+
+Article markup is a hint.  Neighbours in the same article count before others.  An article with
+little prose beside a longer text is a teaser, and so is a little prose beside a long article;
+either needs longer blocks to count as main text.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_left
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 
 import pandas as pd
@@ -34,6 +40,10 @@ una y ya
 LONG_WORDS = 12
 STOP_SHARE = 0.2
 LINK_SHARE = 0.5
+# A part of the page with less than this share of the longest part's prose is beside the text,
+# and there only blocks of so many words are decided by their function words.
+BESIDE_SHARE = 0.25
+BESIDE_WORDS = 30
 
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -60,6 +70,7 @@ widget""".split())
 @dataclass
 class Block:
     around: bool
+    # Number of the innermost article, -1 in the main element outside articles, 0 elsewhere.
     article: int
     heading: bool
     parts: list[str] = field(default_factory=list)
@@ -81,14 +92,14 @@ def _names_surroundings(name: str, attributes: str) -> bool:
 
 def blocks(page: str) -> list[Block]:
     """Blocks of text in page order, with what the markup says about them."""
-    open_tags: list[tuple[str, bool]] = []
+    open_tags: list[tuple[str, bool, int]] = []
     found: list[Block] = []
     current: Block | None = None
     around = articles = links = last = 0
 
     def close(upto: int) -> None:
         nonlocal around, links
-        for name, outside in open_tags[upto:]:
+        for name, outside, _ in open_tags[upto:]:
             around -= outside
             links -= name == "a"
         del open_tags[upto:]
@@ -98,9 +109,8 @@ def blocks(page: str) -> list[Block]:
         if not piece:
             return
         if current is None:
-            names = [n for n, _ in open_tags]
-            inside = "article" in names or "main" in names
-            current = Block(around > 0, articles if inside else 0, any(re.fullmatch("h[1-6]", n) for n in names))
+            current = Block(around > 0, open_tags[-1][2] if open_tags else 0,
+                            any(re.fullmatch("h[1-6]", t[0]) for t in open_tags))
             found.append(current)
         piece = html.unescape(piece)
         current.parts.append(piece)
@@ -130,42 +140,70 @@ def blocks(page: str) -> list[Block]:
                 # An article never lies in a menu or header; one of these was left open.
                 while (at := next((i for i, t in enumerate(open_tags) if t[0] in ("nav", "header")), None)) is not None:
                     close(at)
+            article = open_tags[-1][2] if open_tags else 0
+            if name == "article":
                 articles += 1
+                article = articles
+            elif name == "main":
+                article = article or -1
             inner_header = name == "header" and any(t[0] == "article" for t in open_tags)
             outside = named or name in AROUND and not inner_header
-            open_tags.append((name, outside))
+            open_tags.append((name, outside, article))
             around += outside
             links += name == "a"
     text(page[last:])
     return found
 
 
+def _nearest(decided: list[tuple[int, Block]], i: int) -> list[Block]:
+    """The decided blocks next to place ``i`` on either side, the nearer one first, then the good one."""
+    k = bisect_left(decided, i, key=lambda x: x[0])
+    near = sorted(decided[max(0, k - 1):k + 1], key=lambda x: (abs(x[0] - i), x[1].label is not True))
+    return [b for _, b in near]
+
+
 def labelled(found: list[Block]) -> list[tuple[str, bool]]:
     """Text and verdict of each block that holds any."""
     rows = [(b, t) for b in found if (t := " ".join("".join(b.parts).split()))]
+    prose: Counter[int] = Counter()
+    sizes = []
     for b, t in rows:
         words = _WORD.findall(t.lower())
+        sizes.append(len(words))
         if b.around or b.linked > LINK_SHARE * len(t):
             b.label = False
         elif len(words) >= LONG_WORDS and sum(w in STOP_WORDS for w in words) >= STOP_SHARE * len(words):
             b.label = True
-    in_article = any(b.article and b.label is not False for b, _ in rows)
+            prose[b.article] += len(words)
+    least = BESIDE_SHARE * max(prose.values(), default=0)
+    for (b, _), size in zip(rows, sizes, strict=True):
+        # The main element and the articles in it are one text, however it is divided.
+        if b.label and b.article >= 0 and prose[b.article] < least and size < BESIDE_WORDS:
+            b.label = False
     decided = [(i, b) for i, (b, _) in enumerate(rows) if b.label is not None]
-    out, k = [], 0
+    any_prose = any(b.label for _, b in decided)
+    # What surrounds an article says nothing about it.
+    inside: defaultdict[int, list[tuple[int, Block]]] = defaultdict(list)
+    for i, b in decided:
+        if b.article and not b.around:
+            inside[-1].append((i, b))
+            if b.article > 0:
+                inside[b.article].append((i, b))
+    only_articles = not any_prose and any(b.article and b.label is None for b, _ in rows)
+    out = []
     for i, (b, t) in enumerate(rows):
-        while k < len(decided) and decided[k][0] < i:
-            k += 1
-        if in_article and not b.article:
-            out.append((t, False))
-        elif b.label is not None:
-            out.append((t, b.label))
-        elif b.article:
-            # Neighbours in the same article count; what surrounds it says nothing about it.
-            out.append((t, True))
+        if b.label is not None:
+            good = b.label
+        elif only_articles:
+            good = b.article != 0
+        elif b.article and (near := _nearest(inside[b.article], i)):
+            good = near[0].label or b.heading and near[-1].label
+        elif b.article > 0:
+            good = False
         else:
-            near = [decided[j] for j in (k - 1, k) if 0 <= j < len(decided)]
-            near.sort(key=lambda x: (abs(x[0] - i), x[1].label is not True))
-            out.append((t, near[0][1].label if near and not (b.heading and near[-1][1].label) else True))
+            near = _nearest(decided, i)
+            good = near[0].label if near and not (b.heading and near[-1].label) else True
+        out.append((t, bool(good)))
     return out
 
 

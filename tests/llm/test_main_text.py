@@ -19,6 +19,15 @@ PAGES = {
     f"<main><p>{PROSE}</p><div class=ad>{MORE}</div><section class='comments'><article>{MORE}</article></section></main>": PROSE,
     f"<nav><a href=x>Left open</a><article><p>{PROSE}</article>": PROSE,
     f"<table><tr><td>{PROSE}</td><td>cell</td></tr></table>": f"{PROSE} cell",
+    f"<div><h1>Title</h1><p>{PROSE}</p><p>Short.</p><p>{MORE}</p><p>{PROSE}</p><p>{MORE}</p></div>"
+    "<article><h3>Other news</h3><p>A few words on it.</p></article>"
+    "<article><h3>More news</h3><p>This is what the other story is about and why it is of use.</p></article>":
+        f"Title\n\n{PROSE}\n\nShort.\n\n{MORE}\n\n{PROSE}\n\n{MORE}",
+    f"<p>{MORE}</p><article><p>{PROSE}</p><p><a href=x>Read this too</a></p><p>{MORE}</p><p>End.</p></article><footer>us</footer>":
+        f"{MORE}\n\n{PROSE}\n\n{MORE}\n\nEnd.",
+    f"<nav>Menu</nav><main><h1>Title</h1><article><p>{PROSE}</p></article><p>One.</p><p>Two.</p></main><footer>us</footer>":
+        f"Title\n\n{PROSE}\n\nOne.\n\nTwo.",
+    "<p>Hello</p><article><h1>Title</h1><p>Only short.</p></article>": "Title\n\nOnly short.",
     "<p>unclosed <b attribute='": "unclosed <b attribute='",
 }
 
