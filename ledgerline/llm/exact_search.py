@@ -28,10 +28,13 @@ PIVOTS = 32
 PIVOT_SAMPLE = 2_000
 BLOCK = 4_096
 QUERY_BLOCK = 1_024
+# Rows of a block that are computed first; each step doubles what has been computed.
+FIRST_STEP = 512
 # Blocks that each block of queries meets before the others.
 NEAR_BLOCKS = 2
 # Blocks whose bounds, half a kilobyte each, are broadcast at most.
 BROADCAST_BLOCKS = 20_000
+NO_FLOOR = np.iinfo(np.int64).min
 _BLOCK_COLUMNS = "block long, v binary, nodes binary, least binary, table binary, low array<double>, high array<double>"
 _FOUND = "query long, node long, least_id long, score long"
 
@@ -62,35 +65,55 @@ def chosen_pivots(points: np.ndarray, count: int = PIVOTS) -> np.ndarray:
     return points[chosen]
 
 
-def products(v: np.ndarray, query: np.ndarray) -> np.ndarray:
-    """Exact inner products of whole numbers."""
-    largest = float(np.abs(v).max(initial=0)) * float(np.abs(query).max(initial=0)) * len(query)
+def products(queries: np.ndarray, v: np.ndarray) -> np.ndarray:
+    """Exact inner products of whole numbers, one row per query."""
+    largest = float(np.abs(v).max(initial=0)) * float(np.abs(queries).max(initial=0)) * v.shape[1]
     # Floating-point products are faster, and exact as long as every sum stays below 2 ** 53.
-    return (v.astype(np.float64) @ query.astype(np.float64)).astype(np.int64) if largest < 2 ** 53 else v @ query
+    return (queries.astype(np.float64) @ v.astype(np.float64).T).astype(np.int64) if largest < 2 ** 53 else queries @ v.T
 
 
-def best_of_block(query: np.ndarray, query_table: np.ndarray, v: np.ndarray, table: np.ndarray, least: np.ndarray,
-                  longest: float, count: int, floor: float = -np.inf) -> tuple[np.ndarray, np.ndarray]:
-    """Places and scores of the ``count`` best rows of ``v``, of equal scores the smallest ``least``.
+def _most(queries: np.ndarray, query_table: np.ndarray, table: np.ndarray, longest: float) -> np.ndarray:
+    """The most that each row of ``table`` can score with each query."""
+    away = np.zeros((len(queries), len(table)), np.float32)
+    for asked, stored_ones in zip(query_table.T.astype(np.float32), table.T.astype(np.float32), strict=True):
+        np.maximum(away, np.abs(stored_ones - asked[:, None]), out=away)
+    both = (queries.astype(np.float64) ** 2).sum(axis=1) + longest ** 2
+    # The last terms cover rounding.
+    return (both / 2 + 1 + 1e-5 * both)[:, None] - away * away / 2
 
-    Rows that score below ``floor`` may be missing.
+
+def best_of_block(queries: np.ndarray, query_table: np.ndarray, v: np.ndarray, table: np.ndarray, least: np.ndarray,
+                  longest: float, count: int, floors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query, place and score of the ``count`` best rows of ``v`` for each query.
+
+    Of equal scores the one with the smallest ``least`` comes first.  Rows that score below
+    the query's floor are left out.  Rows are computed in the order of their best bounds, and
+    only for the queries to which the rest of them can still matter.
     """
-    bound = np.abs(table - query_table).max(axis=1)
-    own = float((query.astype(np.float64) ** 2).sum())
-    # The most that a row can score; the last terms cover rounding.
-    most = (own + longest ** 2 - bound ** 2) / 2 + 1 + 1e-9 * (own + longest ** 2)
-    order = np.argsort(-most)
-    order = order[:np.searchsorted(-most[order], -floor, side="right")]
-    places, scores = np.zeros(0, np.int64), np.zeros(0, np.int64)
-    at, step = 0, 64
-    while at < len(order) and (len(scores) < count or most[order[at]] >= scores[-1]):
-        part = order[at:at + step]
-        places = np.concatenate([places, part])
-        scores = np.concatenate([scores, products(v[part], query)])
-        best = np.lexsort((least[places], -scores))[:count]
-        places, scores = places[best], scores[best]
-        at, step = at + step, step * 2
-    return places, scores
+    most = _most(queries, query_table, table, longest)
+    order = np.argsort(-most.max(axis=0))
+    edges = [0, *(FIRST_STEP << np.arange(32)).tolist()]
+    edges = [e for e in edges if e < len(v)]
+    # What the rows from each step on can score at most.
+    rest = np.maximum.accumulate(np.maximum.reduceat(most[:, order], edges, axis=1)[:, ::-1], axis=1)[:, ::-1]
+    floors, found = floors.copy(), np.zeros((3, 0), np.int64)
+    for step, (start, end) in enumerate(zip(edges, [*edges[1:], len(v)], strict=True)):
+        still = np.flatnonzero(rest[:, step] >= floors)
+        if not len(still):
+            break
+        part = order[start:end]
+        scores = products(queries[still], v[part])
+        if len(part) >= count:
+            floors[still] = np.maximum(floors[still], np.partition(scores, -count, axis=1)[:, -count])
+        i, j = np.nonzero(scores >= floors[still][:, None])
+        found = np.concatenate([found, [still[i], part[j], scores[i, j]]], axis=1)
+        found = found[:, np.lexsort((least[found[1]], -found[2], found[0]))]
+        first = np.searchsorted(found[0], found[0])
+        found = found[:, np.arange(len(first)) - first < count]
+        asked, sizes = np.unique(found[0], return_counts=True)
+        full = asked[sizes == count]
+        floors[full] = np.maximum(floors[full], found[2][np.searchsorted(found[0], full, side="right") - 1])
+    return found[0], found[1], found[2]
 
 
 def _blocks(nodes: DataFrame, pivots: np.ndarray, longest: float | None, size: int) -> DataFrame:
@@ -133,12 +156,12 @@ def _met(pairs: DataFrame, queries: DataFrame, blocks: DataFrame, floors: DataFr
                 v, q = np.frombuffer(t.v, np.int64).reshape(len(ids), -1), np.frombuffer(t.query_v, np.int64).reshape(len(asked), -1)
                 table, query_table = (np.frombuffer(x, np.float64).reshape(n, -1)
                                       for x, n in ((t.table, len(ids)), (t.query_table, len(asked))))
-                known = {} if t.known is None else dict(zip(t.known.tolist(), t.floors.tolist(), strict=True))
-                for i, query in enumerate(asked.tolist()):
-                    places, scores = best_of_block(q[i], query_table[i], v, table, least, longest, count,
-                                                   known.get(query, -np.inf))
-                    if len(places):
-                        yield pd.DataFrame({"query": query, "node": ids[places], "least_id": least[places], "score": scores})
+                floors = np.full(len(asked), NO_FLOOR)
+                if t.known is not None:
+                    by_node = dict(zip(t.known.tolist(), t.floors.tolist(), strict=True))
+                    floors = np.array([by_node.get(i, NO_FLOOR) for i in asked.tolist()])
+                query, place, score = best_of_block(q, query_table, v, table, least, longest, count, floors)
+                yield pd.DataFrame({"query": asked[query], "node": ids[place], "least_id": least[place], "score": score})
 
     asked = queries.select(F.col("block").alias("query_block"), F.col("v").alias("query_v"),
                            F.col("nodes").alias("query_nodes"), F.col("table").alias("query_table"))

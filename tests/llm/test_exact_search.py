@@ -28,6 +28,7 @@ def made_up(seed, rows, dims=6, spread=9):
 def test_equals_all_products(spark, monkeypatch):
     monkeypatch.setattr(exact_search, "BLOCK", 32)
     monkeypatch.setattr(exact_search, "QUERY_BLOCK", 8)
+    monkeypatch.setattr(exact_search, "FIRST_STEP", 8)
     same = [3, 3, 3, 3, 3, 3]
     rows = made_up(1, 400) + [(1000 + i, same, None) for i in range(60)]
     rows += [(2000, None, None), (2010, [1, None, 2, 3, 4, 5], None), (None, same, None), (2020, [0] * 6, None),
@@ -55,16 +56,18 @@ def test_bounds_never_lose_a_result_and_save_products(monkeypatch):
     table, least = distances(points, pivots), np.arange(4000)
     computed = []
     real = exact_search.products
-    monkeypatch.setattr(exact_search, "products", lambda a, b: computed.append(len(a)) or real(a, b))
-    for i in range(0, 4000, 100):
-        scores = v @ v[i]
-        want = np.lexsort((least, -scores))[:6]
-        query_table = distances(raised(v[i:i + 1], None), pivots)[0]
-        places, found = best_of_block(v[i], query_table, v, table, least, longest, 6)
-        assert places.tolist() == want.tolist() and found.tolist() == scores[want].tolist()
-    assert sum(computed) < 40 * 4000
+    monkeypatch.setattr(exact_search, "products", lambda a, b: computed.append(len(a) * len(b)) or real(a, b))
+    asked = v[::100]
+    query_table = distances(raised(asked, None), pivots)
+    for floors in (np.full(40, exact_search.NO_FLOOR), np.sort(asked @ v.T, axis=1)[:, -6]):
+        query, place, found = best_of_block(asked, query_table, v, table, least, longest, 6, floors)
+        for i in range(40):
+            scores = v @ asked[i]
+            want = np.lexsort((least, -scores))[:6]
+            assert place[query == i].tolist() == want.tolist() and found[query == i].tolist() == scores[want].tolist()
+    assert sum(computed) < 2 * 40 * 4000
 
 
 def test_products_of_large_numbers_are_exact():
     v, q = np.array([[2 ** 30 + 1, 1]]), np.array([2 ** 30 + 3, 1])
-    assert exact_search.products(v, q).tolist() == [(2 ** 30 + 1) * (2 ** 30 + 3) + 1]
+    assert exact_search.products(q[None], v).tolist() == [[(2 ** 30 + 1) * (2 ** 30 + 3) + 1]]
