@@ -2,7 +2,8 @@
 
 Each ``operators/<job>.sql`` file continues the ``WITH`` list of ``clean_batches.sql``,
 which states the export batches (file dates, export order, null tokens, validation) in
-SQL over the input tables registered as views under their own names.
+SQL over the input tables registered as views under their own names.  Jobs about finished reviews
+continue ``returned_edits.sql``, which itself continues those batches.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from importlib import resources
 def available() -> list[str]:
     folder = resources.files("ledgerline.operators")
     return sorted(p.name[:-4] for p in folder.iterdir()
-                  if p.name.endswith(".sql") and p.name != "clean_batches.sql")
+                  if p.name.endswith(".sql") and p.name not in ("clean_batches.sql", "returned_edits.sql"))
 
 
 def expected_sql(name: str) -> str:
@@ -21,4 +22,6 @@ def expected_sql(name: str) -> str:
     folder = resources.files("ledgerline.operators")
     prelude = (folder / "clean_batches.sql").read_text()
     body = (folder / f"{name}.sql").read_text()
+    if body.startswith("-- continues returned_edits.sql"):
+        prelude += "\n" + (folder / "returned_edits.sql").read_text()
     return prelude + "\n" + body

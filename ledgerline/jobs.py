@@ -217,33 +217,43 @@ def upsert_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.current_table(_batches(spark, tables_dir)).select(*history.CURRENT_COLUMNS)
 
 
-def _ingested_store(spark: SparkSession, tables_dir: str, work_dir: str | None):
-    from ledgerline.plans.ingest import ingest_exports
-    store = _store(spark, "ingest", work_dir)
-    ingest_exports(spark, _tables(spark, tables_dir), store)
-    return store
+def _folded(spark: SparkSession, tables_dir: str, work_dir: str | None, name: str) -> DataFrame:
+    from ledgerline.plans.ingest import fold_table
+    return fold_table(_store(spark, name.replace("_", "-"), work_dir), name, _batches(spark, tables_dir))
 
 
 def stored_current(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Ingest the exports and return the current table as written (a new table version)."""
-    return _ingested_store(spark, tables_dir, work_dir).read("current").select(*history.CURRENT_COLUMNS)
+    """Fold the exports into the stored current table and return it (a new table version)."""
+    return _folded(spark, tables_dir, work_dir, "current").select(*history.CURRENT_COLUMNS)
 
 
 def stored_item_history(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Ingest the exports and return item history as stored (appended, never rewritten)."""
-    return _ingested_store(spark, tables_dir, work_dir).read("item_history").select(*history.HISTORY_COLUMNS)
+    """Append the exports' unrecorded states to item history and return it as stored."""
+    return _folded(spark, tables_dir, work_dir, "item_history").select(*history.HISTORY_COLUMNS)
 
 
 def stored_archive(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Ingest the exports and return the first-seen archive as stored."""
-    return _ingested_store(spark, tables_dir, work_dir).read("archive").select(*history.ARCHIVE_COLUMNS)
+    """Append unarchived items to the first-seen archive and return it as stored."""
+    return _folded(spark, tables_dir, work_dir, "archive").select(*history.ARCHIVE_COLUMNS)
 
 
 def stored_archive_inserts(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Ingest the exports; archive rows as inserted straight from each export."""
+    """Archive rows as inserted straight from each export."""
     cols = ("material_id", "retrieved_on", "source_file", "faculty", "department", "title",
             "status", "last_change")
-    return _ingested_store(spark, tables_dir, work_dir).read("archive").select(*cols)
+    return _folded(spark, tables_dir, work_dir, "archive").select(*cols)
+
+
+def withdraw_export(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Ingest all exports, then take back the one before the newest; the keys whose rows changed."""
+    from ledgerline.plans.ingest import ingest_exports
+    from ledgerline.plans.withdrawal import EFFECT_SCHEMA, withdraw_export as withdraw
+    tables, store = _tables(spark, tables_dir), _store(spark, "withdrawal", work_dir)
+    faulty = ordered_files(tables).where("batch_no = n_batches - 1").select("source_file").first()
+    if faulty is None:
+        return spark.createDataFrame([], EFFECT_SCHEMA)
+    ingest_exports(spark, tables, store)
+    return withdraw(store, tables, faulty.source_file)
 
 
 def current_as_of(spark: SparkSession, tables_dir: str, as_of: dt.date = dt.date(2024, 12, 1)) -> DataFrame:
@@ -436,6 +446,31 @@ def worklist_staleness(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lifecycle.changed_since_listed(_batches(spark, tables_dir))
 
 
+def _sent(spark: SparkSession, tables_dir: str) -> tuple[Tables, DataFrame, DataFrame]:
+    """The tables, their batches, and the items of the import sheet with the class sent."""
+    t = _tables(spark, tables_dir)
+    batches = clean_batches(t)
+    return t, batches, review.sent_items(batches, review.chosen_edits(t.sheet_files, t.sheet_edits))
+
+
+def confirm_import(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether later exports show the classifications that were sent upstream."""
+    _, batches, sent = _sent(spark, tables_dir)
+    return review.confirm_import(batches, sent)
+
+
+def licence_cost_overview(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Estimated cost of the latest export's long copies per level, stored as a sheet of its own."""
+    from ledgerline.plans.store import Write
+    from ledgerline.plans.workbooks import write_sheet
+    _, _, sent = _sent(spark, tables_dir)
+    store = _store(spark, "licence-costs", work_dir)
+    store.commit({"licence_costs": Write(reports.licence_costs(last_batch(_recent(spark, tables_dir, 1)), sent))})
+    overview = store.read("licence_costs")
+    write_sheet(overview, f"{store.root}/licence_costs.xlsx", "Licence costs")
+    return overview
+
+
 def classification_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, batches, archive, chosen = _archive_and_chosen(spark, tables_dir)
     labels = review.reviewer_labels(archive, chosen)
@@ -505,6 +540,23 @@ def refresh_living_worklists(spark: SparkSession, tables_dir: str, work_dir: str
     return refresh_report(store, ordered_files(t))
 
 
+def weekly_review_round(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """List newly arrived items with their whole rows and enter returned edits; the list of all items."""
+    from ledgerline.plans.rounds import ROUND_COLUMNS, review_round
+    t = _tables(spark, tables_dir)
+    store = _store(spark, "review-round", work_dir)
+    review_round(store, clean_batches(t), review.chosen_edits(t.sheet_files, t.sheet_edits))
+    return store.read("all_items").select(*ROUND_COLUMNS)
+
+
+def repair_unmapped_worklists(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """List the exports' items, then move those with misspelt programmes to their faculty's list."""
+    from ledgerline.plans.worklists import append_unlisted, repair_unmapped
+    store = _store(spark, "worklists", work_dir)
+    append_unlisted(store, _batches(spark, tables_dir))
+    return repair_unmapped(store, load_department_map(spark, tables_dir))
+
+
 def distribute_faculty_worklists(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write the latest export's new and changed items per group and as an all-items list.
 
@@ -534,13 +586,18 @@ def merge_final_data_table(spark: SparkSession, tables_dir: str, work_dir: str |
 
 def classify_unreviewed_items(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Train on reviewed items, store the model with its held-out accuracy, and predict
-    the manual classification of every current item without a reviewer's label."""
+    the manual classification of every current item without a reviewer's label.
+
+    Before the first labels there is nothing to learn from: all predictions are null."""
     from ledgerline.operators import classify
     from ledgerline.plans.store import work_root
     _, batches, archive, chosen = _archive_and_chosen(spark, tables_dir)
     labels = review.reviewer_labels(archive, chosen)
     features = classify.item_features(batches).persist()
     trained = classify.train(features, labels)
+    if trained is None:
+        return features.select("material_id", F.lit(None).cast("string").alias("predicted_class"),
+                               F.lit(None).cast("double").alias("score"))
     classify.store_model(trained, work_dir or work_root(spark, "classifier"), spark)
     unlabelled = features.join(labels.select("material_id"), "material_id", "left_anti")
     return classify.predict(trained, unlabelled)
@@ -552,12 +609,45 @@ def write_review_workbooks(spark: SparkSession, tables_dir: str, work_dir: str |
     Returns the manifest: one row per workbook with its group, chunk, path and rows.
     """
     from ledgerline.plans.store import work_root
-    from ledgerline.plans.workbooks import write_review_workbooks as write
+    from ledgerline.plans.workbooks import MANIFEST_SCHEMA, write_review_workbooks as write
     rows = changes.changed_rows_of_last_batch(_batches(spark, tables_dir))
     latest = ordered_files(_tables(spark, tables_dir)).where("batch_no = n_batches").first()
+    if latest is None:
+        return spark.createDataFrame([], MANIFEST_SCHEMA)
     return write(rows, work_dir or work_root(spark, "review-workbooks"), latest.export_date.strftime("%d_%m_%Y"))
 
 
+def send_import_changes(spark: SparkSession, tables_dir: str, last_sent: dt.datetime = dt.datetime(2025, 1, 1),
+                        work_dir: str | None = None) -> DataFrame:
+    """What changed since the last import sheet, kept by the run before.
+
+    The first run compares with the sheet made of the worksheets saved before ``last_sent``.
+    New and corrected items are stored under the upstream headers, ready to be sent.
+    """
+    from ledgerline.functions.headers import normalized_names, restore_columns
+    from ledgerline.plans.store import Write
+    from ledgerline.sources.tables import EXPORT_COLUMNS
+    t = _tables(spark, tables_dir)
+    archive = archive_rows(clean_batches(t))
+
+    def sheet(files: DataFrame) -> DataFrame:
+        return review.import_rows(archive, review.chosen_edits(files, t.sheet_edits), EXPORT_COLUMNS)
+
+    store = _store(spark, "import-changes", work_dir)
+    before = store.read("sheet")
+    if before is None:
+        before = sheet(t.sheet_files.where(F.col("modified_at") < F.lit(last_sent).cast("timestamp_ntz")))
+    now = sheet(t.sheet_files).persist()
+    found = review.import_changes(before, now).persist()
+    to_send = now.join(found.where("change <> 'taken_back'").select("material_id"), "material_id", "left_semi")
+    # The sheet is kept, so the next run sends what differs from it.
+    headers = dict(zip(normalized_names(EXPORT_HEADERS), EXPORT_HEADERS))
+    store.commit({"sheet": Write(now), "changes": Write(found), "to_send": Write(restore_columns(to_send, headers))})
+    now.unpersist()
+    found.unpersist()
+    return store.read("changes")
+
+
 def import_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Finished, validly classified items with the reviewers' values, under the upstream
     export headers, ready to be sent back upstream."""

@@ -61,11 +61,16 @@ class TrainedClassifier:
     held_out: int
 
 
-def train(features: DataFrame, labels: DataFrame, seed: int = 7, profile: Profile = DEFAULT_PROFILE) -> TrainedClassifier:
-    """Fit on a random 80% of labelled keys; accuracy and majority share on the rest."""
+def train(features: DataFrame, labels: DataFrame, seed: int = 7, profile: Profile = DEFAULT_PROFILE) -> TrainedClassifier | None:
+    """Fit on a random 80% of labelled keys; accuracy and majority share on the rest.
+
+    None if there is no labelled key to fit on.
+    """
     data = features.join(labels.withColumnRenamed("manual_classification", "label_text"), profile.key)
     fold = F.pmod(F.xxhash64(profile.key, F.lit(seed)), F.lit(10))
     train_set, test_set = data.where(fold < 8), data.where(fold >= 8)
+    if train_set.isEmpty():
+        return None
     model = _pipeline().fit(train_set)
     scored = model.transform(test_set)
     stats = scored.agg(

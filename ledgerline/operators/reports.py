@@ -31,6 +31,31 @@ def copied_volume(last: DataFrame) -> DataFrame:
     )
 
 
+LICENSED = "lange overname"
+
+
+def licence_costs(last: DataFrame, sent: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """Estimated cost of one batch's long copies in total, per group and per programme.
+
+    Reviews confirmed an item's cost if the class sent upstream is the long copy, and cleared it
+    if it is another one; items not sent are open.  One aggregation computes all levels.  The
+    grouping id tells the row of items without a programme from their group's total.
+    """
+    cost = F.coalesce("estimated_cost", F.lit(0.0))
+    items = (last.where(F.col("classification") == LICENSED)
+             .join(sent.select(profile.key, "sent_class"), profile.key, "left")
+             .select(group_label("faculty").alias("group"), "department", "estimated_cost", cost.alias("cost"),
+                     F.when(F.col("sent_class").isNull(), "open").when(F.col("sent_class") == LICENSED, "confirmed")
+                     .otherwise("cleared").alias("review")))
+    levels = items.groupingSets([[], ["group"], ["group", "department"]], "group", "department").agg(
+        F.grouping_id().alias("_level"), F.count("*").alias("items"),
+        F.count_if(F.col("estimated_cost").isNull()).alias("without_cost"), F.sum("cost").alias("total_cost"),
+        *[F.sum(F.when(F.col("review") == r, F.col("cost")).otherwise(0.0)).alias(f"{r}_cost")
+          for r in ("confirmed", "cleared", "open")])
+    level = F.when(F.col("_level") == 3, "all").when(F.col("_level") == 1, "group").otherwise("department")
+    return levels.where("items > 0").select(level.alias("level"), *[c for c in levels.columns if c != "_level"])
+
+
 def approx_distinct_items(batches: DataFrame, rsd: float = 0.005,
                           profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     """HyperLogLog++ estimate of distinct keys per group (mergeable, one pass)."""
@@ -91,7 +116,7 @@ def _fold_text(values: pd.Series) -> pd.Series:
     return values.map(lambda v: None if v is None else unicodedata.normalize("NFC", v.strip().lower()))
 
 
-def _nfc_fold(c: str) -> F.Column:
+def folded(c: str) -> F.Column:
     """:func:`_fold_text` as an Arrow-batched pandas UDF (used on distinct values only)."""
     return pandas_udf(_fold_text, "string")(F.col(c))
 
@@ -113,10 +138,10 @@ def unmapped_departments(rows: DataFrame, mapping: DataFrame, file_dates: DataFr
     )
     missing = per_value.join(lookup, per_value["department"] == lookup["_d"], "left_anti")
     folded_map = bounded_broadcast(
-        mapping.select(_nfc_fold("department").alias("_fold"), F.col("department").alias("_near"))
+        mapping.select(folded("department").alias("_fold"), F.col("department").alias("_near"))
         .groupBy("_fold").agg(F.min("_near").alias("near_match")))
     return (
-        missing.withColumn("_fold", _nfc_fold("department"))
+        missing.withColumn("_fold", folded("department"))
         .join(folded_map, "_fold", "left")
         .select("department", "rows", "items", "first_seen", "near_match")
     )

@@ -244,15 +244,68 @@ def reviewer_labels(archive: DataFrame, chosen: DataFrame, profile: Profile = DE
     )
 
 
+def finished_edits(chosen: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """Chosen edits marked done, in any spelling of it, with a classification from the list."""
+    return chosen.where((status_class("workflow_status") == "done")
+                        & trimmed("manual_classification").isin(*profile.classes))
+
+
+def sent_items(batches: DataFrame, chosen: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """Key, classification sent and sheet date of every item of the upstream import."""
+    return (finished_edits(chosen, profile)
+            .select(profile.key, trimmed("manual_classification").alias("sent_class"), "sheet_date")
+            .join(batches.select(profile.key), profile.key, "left_semi"))
+
+
+def confirm_import(batches: DataFrame, sent: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """What became upstream of each classification sent back, by the item's last later export.
+
+    Later exports are those dated after the worksheet.  The outcome is ``not_seen`` without one,
+    ``pending`` while upstream has no class, ``confirmed`` if it has the one sent, else
+    ``different``.  Only rows of sent items are joined, with the four columns needed.
+    """
+    order = F.struct("export_date", "source_file")
+    last = (batches.select(profile.key, "export_date", "source_file", "manual_classification")
+            .join(sent.select(profile.key, "sheet_date"), profile.key)
+            .where("export_date > sheet_date")
+            .groupBy(profile.key).agg(F.max_by(F.struct("export_date", "manual_classification"), order).alias("l"))
+            .select(profile.key, F.col("l.export_date").alias("checked_in"),
+                    F.col("l.manual_classification").alias("upstream_class")))
+    outcome = (F.when(F.col("checked_in").isNull(), "not_seen")
+               .when(trim_blank("upstream_class").isNull(), "pending")
+               .when(F.col("upstream_class") == F.col("sent_class"), "confirmed").otherwise("different"))
+    return sent.join(last, profile.key, "left").select(
+        profile.key, "sent_class", "upstream_class", "checked_in", outcome.alias("outcome"))
+
+
+def review_outcomes(batches: DataFrame, chosen: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """Why each returned item is or isn't sent upstream, judged by its chosen edit alone."""
+    known = batches.select(profile.key).distinct().withColumn("_known", F.lit(True))
+    valid = F.coalesce(trimmed("manual_classification").isin(*profile.classes), F.lit(False))
+    outcome = (F.when(F.col("_known").isNull(), "unknown_item").when(status_class("workflow_status") != "done", "not_done")
+               .when(~valid, "bad_classification").otherwise("sent"))
+    return chosen.join(known, profile.key, "left").select(profile.key, "edit_sheet", outcome.alias("outcome"))
+
+
+def import_changes(before: DataFrame, now: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """Items new, corrected or taken back between two import sheets, with both classifications."""
+    def packed(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(profile.key, F.struct(*[c for c in rows.columns if c != profile.key]).alias(name))
+
+    both = packed(before, "_b").join(packed(now, "_n"), profile.key, "full").where(~F.col("_b").eqNullSafe(F.col("_n")))
+    change = F.when(F.col("_b").isNull(), "new").when(F.col("_n").isNull(), "taken_back").otherwise("corrected")
+    return both.select(profile.key, change.alias("change"), F.col("_b.manual_classification").alias("sent_class"),
+                       F.col("_n.manual_classification").alias("present_class"))
+
+
 def import_rows(archive: DataFrame, chosen: DataFrame, export_columns: tuple[str, ...],
                 profile: Profile = DEFAULT_PROFILE) -> DataFrame:
-    """Finished items for the upstream import: the reviewer set ``Done`` and a listed class.
+    """Finished items for the upstream import (see :func:`finished_edits`).
 
     Each item's archived export row carries the reviewers' final values; the columns are
     the export's own, so the caller can restore the upstream headers.
     """
-    finished = chosen.where(
-        (trimmed("workflow_status") == "Done") & trimmed("manual_classification").isin(*profile.classes))
+    finished = finished_edits(chosen, profile)
     final = merge_final_data(archive, finished, profile).where(F.col("edit_sheet").isNotNull())
     reviewed = [c for c in REVIEW_FIELDS if c in export_columns]
     base = archive.select(*[c for c in export_columns if c not in reviewed])

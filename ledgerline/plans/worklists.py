@@ -18,9 +18,11 @@ from pyspark.sql import types as T
 
 from ledgerline.functions.columns import group_label, trim_blank
 from ledgerline.operators import history
+from ledgerline.operators.common import bounded_broadcast
 from ledgerline.operators.prepare import PREPARED_COLUMNS
+from ledgerline.operators.reports import folded
 from ledgerline.plans.store import TableStore, Write
-from ledgerline.profile import ALL_ITEMS, DEFAULT_PROFILE, Profile
+from ledgerline.profile import ALL_ITEMS, DEFAULT_PROFILE, UNMAPPED, Profile
 
 LISTED_COLUMNS = PREPARED_COLUMNS + ("added_to_sheet_on",)
 MASTER_COLUMNS = ("material_id", "added_to_sheet_on", "faculty", "department", "title", "status", "last_change")
@@ -103,6 +105,52 @@ def sync_group_lists(store: TableStore, profile: Profile = DEFAULT_PROFILE) -> D
     return group_lists(store)
 
 
+def mapping_corrections(unmapped: DataFrame, mapping: DataFrame) -> DataFrame:
+    """(department, faculty) for unmapped departments that match an entry but for case, spacing or Unicode form.
+
+    A department whose matches name different faculties has no correction.  Text is folded once
+    per distinct department.
+    """
+    entries = (mapping.select(folded("department").alias("_f"), "faculty").groupBy("_f")
+               .agg(F.min("faculty").alias("faculty"), F.max("faculty").alias("_other"))
+               .where(F.col("faculty") == F.col("_other")).drop("_other"))
+    wanted = unmapped.where("department IS NOT NULL").select("department").distinct()
+    return wanted.withColumn("_f", folded("department")).join(entries, "_f").select("department", "faculty")
+
+
+def repair_unmapped(store: TableStore, mapping: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """Move listed items from the Unmapped list to their faculty's; returns the rows moved.
+
+    One commit writes the corrected mapping, the group lists and the master list.  Moved rows keep
+    what reviewers entered and the date they were listed on; rows of other groups stay.  A second
+    repair finds nothing to move and writes nothing.
+    """
+    lists, master = store.read("group_lists"), store.read("master_list")
+    if lists is None or master is None:
+        return store.spark.createDataFrame([], "material_id long, department string, group string, added_to_sheet_on date")
+    corrections = mapping_corrections(lists.where(F.col("group") == UNMAPPED), mapping).persist()
+    try:
+        found = corrections.withColumnsRenamed({"department": "_d", "faculty": "_faculty"})
+        lookup = bounded_broadcast(found)
+
+        def moved(rows: DataFrame) -> DataFrame:
+            to_move = (F.col("faculty") == UNMAPPED) & (F.col("department") == F.col("_d"))
+            out = rows.join(lookup, to_move, "left").withColumn("faculty", F.coalesce("_faculty", "faculty"))
+            if "group" in rows.columns:
+                out = out.withColumn("group", F.when(F.col("_d").isNotNull(), group_label("_faculty")).otherwise(F.col("group")))
+            return out.select(*rows.columns)
+
+        repaired = lists.where(F.col("group") == UNMAPPED).join(lookup, F.col("department") == F.col("_d")).select(
+            profile.key, "department", group_label("_faculty").alias("group"), "added_to_sheet_on")
+        if not corrections.isEmpty():
+            store.commit({"department_map": Write(mapping.unionByName(corrections)), "repairs": Write(repaired),
+                          "group_lists": Write(moved(lists), "replace", ("group",)), "master_list": Write(moved(master))})
+            return store.read("repairs")
+        return repaired.limit(0)
+    finally:
+        corrections.unpersist()
+
+
 def refresh_report(store: TableStore, files: DataFrame) -> DataFrame:
     """Per group and export: rows listed before it, rows it adds and rows listed after.
 
