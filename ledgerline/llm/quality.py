@@ -80,10 +80,15 @@ def text_counts(text: str | None) -> tuple[int, ...]:
 
 
 @pandas_udf(StructType([StructField(name, LongType()) for name in COUNTS]))
-def counts_udf(texts: pd.Series) -> pd.DataFrame:
+def _counted(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame([text_counts(t) for t in texts], columns=COUNTS)
 
 
+# Spark moves filters on a deterministic function's result below joins and projections, and
+# would so count the words of every text to pick some, or count them twice.
+counts_udf = _counted.asNondeterministic()
+
+
 @dataclass(frozen=True)
 class Condition:
     measure: str
