@@ -4,9 +4,11 @@ A gear rolling hash over the last 16 bytes chooses chunk ends among word ends: t
 of any eight in a row ends a chunk, and so do sentences and lines.  Where a chunk ends depends
 on the text around it alone, so text inserted or removed elsewhere moves no other chunk, and no
 chunk is longer than eight words.  Few words are thus lost at the ends of a passage that begins
-and ends in mid-sentence.  Chunks this short recur by chance, so pairs of neighbours are
-compared by digest over all documents.  A run of repeated pairs long enough to be a passage is
-cut out everywhere but in the first document that has it.
+and ends in mid-sentence.
+
+Single chunks recur by chance, so what is compared over all documents is the digest of whole
+neighbouring chunks that have the words of a passage between them.  A stretch that one earlier
+document holds in a row is cut out; the first document that has it keeps it.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from pyspark.sql.functions import pandas_udf
 
 from ledgerline.llm.frames import read_table, stored
 from ledgerline.llm.words import (
-    BYTE_VALUES, byte_codes, segment_hashes, utf8, window_hashes, word_ends, word_hashes, word_starts,
+    BYTE_VALUES, byte_codes, segment_hashes, stretch_hashes, utf8, word_ends, word_hashes, word_starts,
 )
 
 # Fewest words in a row that count as a repeated passage.
@@ -76,46 +78,48 @@ def chunks(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return starts[first], np.diff(np.append(first, len(starts))), segment_hashes(words, first)
 
 
-def pairs(digests: np.ndarray) -> np.ndarray:
-    """One digest per pair of neighbouring chunks; a single chunk stands for itself."""
-    return window_hashes(digests, min(2, len(digests))) if len(digests) else digests
+def stretches(sizes: np.ndarray, digests: np.ndarray, passage_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """From each chunk on, the fewest chunks with ``passage_words`` words: where they end, and their digest.
+
+    The last chunks of a text, which have fewer words between them, begin no stretch.
+    """
+    total = np.concatenate(([0], np.cumsum(sizes)))
+    ends = np.searchsorted(total, total[:-1] + passage_words)
+    ends = ends[ends < len(total)]
+    return ends, stretch_hashes(digests, np.arange(len(ends)), ends)
 
 
 def without_repeats(text: str | None, repeated: np.ndarray, passage_words: int = PASSAGE_WORDS) -> tuple[str | None, int]:
-    """The text without passages of repeated pairs of chunks, and how many words went.
+    """The text without repeated stretches, and how many words went.
 
-    A pair is repeated if an earlier document has it or an earlier place of this text.
+    A stretch is repeated if an earlier document has it or an earlier place of this text.
     """
     data = utf8(text)
-    codes = byte_codes(data)
-    at, sizes, digests = chunks(codes)
-    if not len(at):
-        return text, 0
-    both = pairs(digests)
-    known = np.ones(len(both), dtype=np.bool_)
-    known[np.unique(both, return_index=True)[1]] = False
-    known |= np.isin(both, repeated)
+    at, sizes, digests = chunks(byte_codes(data))
+    ends, found = stretches(sizes, digests, passage_words)
+    known = np.ones(len(found), dtype=np.bool_)
+    known[np.unique(found, return_index=True)[1]] = False
+    known |= np.isin(found, repeated)
     if not known.any():
         return text, 0
-    again = np.zeros(len(at), dtype=np.bool_)
-    again[:len(both)] = known
-    again[len(at) - len(both):] |= known
-    edges = np.flatnonzero(np.diff(np.concatenate(([False], again, [False])).astype(np.int8)))
-    total = np.concatenate(([0], np.cumsum(sizes)))
-    stops, parts, last, gone = np.append(at, len(data)), [], 0, 0
+    change = np.zeros(len(at) + 2, dtype=np.int64)
+    np.add.at(change, np.flatnonzero(known) + 1, 1)
+    np.add.at(change, ends[known] + 1, -1)
+    edges = np.flatnonzero(np.diff(np.cumsum(change) > 0))
+    stops, parts, last = np.append(at, len(data)), [], 0
     for start, end in zip(edges[::2], edges[1::2], strict=True):
-        if (words := total[end] - total[start]) >= passage_words:
-            parts.append(data[last:stops[start]])
-            last, gone = stops[end], gone + words
-    return (b"".join([*parts, data[last:]]).decode("utf-8", "surrogatepass"), int(gone)) if gone else (text, 0)
+        parts.append(data[last:stops[start]])
+        last = stops[end]
+    gone = sum(int(sizes[start:end].sum()) for start, end in zip(edges[::2], edges[1::2], strict=True))
+    return b"".join([*parts, data[last:]]).decode("utf-8", "surrogatepass"), gone
 
 
-def _pair_table(docs: DataFrame) -> DataFrame:
-    """Distinct (digest, doc_id) of all pairs of chunks."""
+def _stretch_table(docs: DataFrame, passage_words: int) -> DataFrame:
+    """Distinct (digest, doc_id) of all stretches."""
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for s in range(0, len(batch), 1000):
-                found = [np.unique(pairs(chunks(byte_codes(utf8(t)))[2])) for t in batch["text"][s:s + 1000]]
+                found = [np.unique(stretches(*chunks(byte_codes(utf8(t)))[1:], passage_words)[1]) for t in batch["text"][s:s + 1000]]
                 ids = np.repeat(batch["doc_id"].to_numpy()[s:s + 1000], [len(f) for f in found])
                 yield pd.DataFrame({"digest": np.concatenate(found).view(np.int64), "doc_id": ids})
 
@@ -130,7 +134,7 @@ def deduplicated(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFra
     compared nor changed across documents, null and empty texts stay as they are, and rows
     that repeat a doc_id are compared as one document.
     """
-    table = stored(_pair_table(docs), "chunk_pairs")
+    table = stored(_stretch_table(docs, passage_words), "stretches")
     shared = (table.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
               .where("first < last").select("digest", "first"))
     repeated = (table.join(shared, "digest").where("doc_id > first").groupBy("doc_id")

@@ -2,7 +2,8 @@
 
 Lines are parsed by a tree of fixed depth, as log messages are: the first level is the number
 of tokens, the next ones are the leading tokens, where anything with a digit counts as a
-variable field.  In a leaf that enough documents reach, the tokens of a line are ranked by how
+variable field.  A second tree reads lines from their end, for templates that begin with a name
+or another field of many values.  In a leaf that enough documents reach, the tokens of a line are ranked by how
 often the leaf has them at that place.  Values of a variable field are rarer than the fixed
 tokens around them, however large the leaf is, so the template of a line is among its sets of
 most frequent tokens.  Lines of a template that many documents share are dropped everywhere
@@ -26,20 +27,21 @@ from ledgerline.llm.words import byte_codes, mixed, segment_hashes, utf8, word_h
 LEADING_TOKENS = 3
 # Fewest documents that make a leaf, a token or a template recurring.
 MIN_DOCUMENTS = 10
-# Least share of a template's tokens that must be fixed; in lines of up to so many tokens,
+# Least share of a template's tokens that must be fixed.  Sentences that begin alike, such as "It was
+# a good ...", have less in common, however many documents there are.  In lines of up to so many tokens,
 # such as "Page 3 of 12", tokens with digits don't count against it.
-FIXED_SHARE = 0.6
+FIXED_SHARE = 0.7
 SHORT_TOKENS = 6
 _VARIABLE = np.uint64(1)
 
 
-def parsed_lines(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Tokens of a text, first token of each line with any, and each such line's digest and leaf."""
+def parsed_lines(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Tokens of a text, first token of each line with any, and each such line's digest and its two leaves."""
     codes = byte_codes(data)
     starts = word_starts(codes)
     if not len(starts):
         none = np.zeros(0, dtype=np.uint64)
-        return none, starts, none, none
+        return none, starts, none, none, none
     tokens = word_hashes(codes, starts)
     line = np.cumsum(codes == 10)[starts]
     first = np.concatenate(([0], np.flatnonzero(np.diff(line)) + 1))
@@ -48,60 +50,74 @@ def parsed_lines(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     tokens[digits > 0] = _VARIABLE
     sizes = np.diff(np.append(first, len(tokens)))
     leaf = mixed(sizes.astype(np.uint64))
+    tail = mixed(~sizes.astype(np.uint64))
     for i in range(LEADING_TOKENS):
         has = sizes > i
         leaf[has] = mixed(leaf[has] ^ tokens[first[has] + i])
-    return tokens, first, digests, leaf
+        tail[has] = mixed(tail[has] ^ tokens[first[has] + sizes[has] - 1 - i])
+    return tokens, first, digests, leaf, tail
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """(doc_id, leaf, line) for every distinct line of a document."""
+    """(doc_id, leaf, tail, line) for every distinct line of a document."""
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            ids, leaves, lines = [], [], []
+            ids, leaves, tails, lines = [], [], [], []
             for i, text in zip(batch["doc_id"], batch["text"], strict=True):
-                _, _, digests, leaf = parsed_lines(utf8(text))
+                _, _, digests, leaf, tail = parsed_lines(utf8(text))
                 digests, at = np.unique(digests, return_index=True)
                 ids.append(np.full(len(at), i, dtype=np.int64))
                 leaves.append(leaf[at])
+                tails.append(tail[at])
                 lines.append(digests)
             if ids:
                 yield pd.DataFrame({"doc_id": np.concatenate(ids), "leaf": np.concatenate(leaves).view(np.int64),
-                                    "line": np.concatenate(lines).view(np.int64)})
+                                    "tail": np.concatenate(tails).view(np.int64), "line": np.concatenate(lines).view(np.int64)})
 
     return (docs.where("doc_id IS NOT NULL").selectExpr("CAST(doc_id AS long) AS doc_id", "text")
-            .mapInPandas(parse, "doc_id long, leaf long, line long"))
+            .mapInPandas(parse, "doc_id long, leaf long, tail long, line long"))
 
 
 def _tokens(docs: DataFrame) -> DataFrame:
-    """(leaf, line, tokens) of the distinct lines that ``docs`` (text, lines) asks for."""
+    """(line, tokens) of the distinct lines that ``docs`` (text, lines) asks for."""
     def look(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for text, wanted in zip(batch["text"], batch["lines"], strict=True):
-                tokens, first, digests, leaf = parsed_lines(utf8(text))
+                tokens, first, digests, *_ = parsed_lines(utf8(text))
                 ends = np.append(first[1:], len(tokens))
                 for k in np.flatnonzero(np.isin(digests, np.asarray(wanted, dtype=np.int64).view(np.uint64))):
-                    rows.append((leaf[k].astype(np.int64), digests[k].astype(np.int64),
-                                 tokens[first[k]:ends[k]].view(np.int64)))
-            yield pd.DataFrame(rows, columns=["leaf", "line", "tokens"])
+                    rows.append((digests[k].astype(np.int64), tokens[first[k]:ends[k]].view(np.int64)))
+            yield pd.DataFrame(rows, columns=["line", "tokens"])
 
-    return docs.mapInPandas(look, "leaf long, line long, tokens array<long>").dropDuplicates(["leaf", "line"])
+    return docs.mapInPandas(look, "line long, tokens array<long>").dropDuplicates(["line"])
+
+
+def _common_lines(lines: DataFrame, min_documents: int) -> DataFrame:
+    """(doc_id, leaf, line) of the lines in leaves with enough rows, each in the fuller of its two leaves.
+
+    Lines of one template agree on the choice: the tokens it fixes at one end bring them all
+    together there, while a variable field at the other end scatters them.
+    """
+    def sizes(name: str) -> DataFrame:
+        return (lines.groupBy(name).agg(F.count("*").alias(f"in_{name}")).where(f"in_{name} >= {min_documents}"))
+
+    both = lines.join(sizes("leaf"), "leaf", "left").join(sizes("tail"), "tail", "left").where("in_leaf > 0 OR in_tail > 0")
+    return both.selectExpr("doc_id", "CASE WHEN in_tail > coalesce(in_leaf, 0) THEN tail ELSE leaf END AS leaf", "line")
 
 
 def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """(doc_id, lines): digests of each document's lines whose template an earlier document has."""
     lines = stored(_lines(docs), "lines")
     # Rows are at least as many as documents, so these two limits only save work; the last one decides.
-    common = lines.groupBy("leaf").agg(F.count("*").alias("n")).where(f"n >= {min_documents}").select("leaf")
-    lines = stored(lines.join(common, "leaf"), "common_lines")
+    lines = stored(_common_lines(lines, min_documents), "common_lines")
     counted = lines.groupBy("leaf", "line").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id"))
     # One document supplies the tokens of each distinct line.
     asked = stored(counted.groupBy("doc_id").agg(F.collect_list("line").alias("lines")), "asked")
     texts = (with_ids(docs.selectExpr("CAST(doc_id AS long) AS doc_id", "text"), asked).join(asked, "doc_id")
              .select("text", "lines"))
     words = f"size(CASE WHEN size(tokens) > {SHORT_TOKENS} THEN tokens ELSE array_remove(tokens, {int(_VARIABLE)}L) END)"
-    tokens = (_tokens(texts).join(counted.select("leaf", "line", "n"), ["leaf", "line"])
+    tokens = (_tokens(texts).join(counted.select("leaf", "line", "n"), "line")
               .select("leaf", "line", "n", F.expr(f"{FIXED_SHARE} * {words}").alias("least"),
                       F.posexplode("tokens").alias("place", "token"))
               .where(f"token <> {int(_VARIABLE)}"))
@@ -124,7 +140,7 @@ def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Data
 def without_lines(text: str | None, dropped: np.ndarray) -> tuple[str | None, int]:
     """The text without the lines of these digests, and how many words went."""
     data = utf8(text)
-    tokens, first, digests, _ = parsed_lines(data)
+    tokens, first, digests, *_ = parsed_lines(data)
     drop = np.isin(digests, dropped)
     if not drop.any():
         return text, 0

@@ -97,3 +97,10 @@ def segment_hashes(words: np.ndarray, first: np.ndarray) -> np.ndarray:
     """One hash per run of words, where ``first`` holds the position each run starts at."""
     forth, back = _Powers.upto(len(words))
     return mixed(np.add.reduceat(words * forth[:len(words)], first) * back[first])
+
+
+def stretch_hashes(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One hash per stretch of words from a start up to its end; stretches may overlap."""
+    forth, back = _Powers.upto(len(words) + 1)
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(words * forth[:len(words)], dtype=np.uint64)))
+    return mixed((sums[ends] - sums[starts]) * back[starts])

@@ -1,5 +1,7 @@
 """Main text of small made-up pages."""
 
+import time
+
 import pytest
 
 from ledgerline.llm.main_text import main_text, page_texts
@@ -37,6 +39,34 @@ def test_page(page):
     assert main_text(page) == PAGES[page]
 
 
+RUSSIAN = "Старый дом стоял на холме, и никто в деревне не помнил, когда его построили. Дети играли там каждый день."
+
+
+@pytest.mark.parametrize("around", ['<div class="content-sidebar-wrap">', '<div id="page" class="site no-sidebar">',
+                                    '<div class="category-legal">', '<div class="sidebar">', "<div>"])
+def test_names_of_a_wrapper_lose_no_article(around):
+    page = (f"<nav><a href=/>Home</a></nav>{around}<article><header class='entry-header'><h1>Title</h1></header><p>{PROSE}</p>"
+            f"<p>{MORE}</p></article><div class='comments-area'><p>{MORE}</p></div></div><footer>us</footer>")
+    assert main_text(page) == f"Title\n\n{PROSE}\n\n{MORE}"
+
+
+def test_a_language_without_listed_function_words():
+    page = f"<nav><a href=/>Дом</a></nav><div><p>{RUSSIAN}</p><p>{RUSSIAN}</p></div><footer>Все права защищены</footer>"
+    assert main_text(page) == f"{RUSSIAN}\n\n{RUSSIAN}"
+
+
+@pytest.mark.parametrize("part", ["<a '", "<a \"' ", "<!", "<div><p>x", "</x>", "<div></span>", "<b>x", "<div class='comment'>"])
+def test_time_grows_with_the_length_of_broken_pages(part):
+    def seconds(n):
+        start = time.process_time()
+        main_text(part * n)
+        return time.process_time() - start
+
+    seconds(1000)
+    # Ten times the page takes about ten times as long; a square law would take a hundred times.
+    assert seconds(50_000) < 40 * max(seconds(5_000), 0.005)
+
+
 def test_pages_table(spark):
     rows = [(i, None if i % 2 else "http://x.example", p, 1) for i, p in enumerate(PAGES)]
     got = page_texts(spark.createDataFrame(rows, "page_id long, url string, html string, text int"))

@@ -59,6 +59,32 @@ def test_passages_in_text_without_sentence_marks(spark):
     assert all(got[i] == 0 and 25 <= got[i + 1] <= 51 for i in range(0, 400, 2))
 
 
+def held_in_a_row(words, earlier, least):
+    """Places of ``words`` inside ``least`` words in a row that one of the ``earlier`` texts has."""
+    known = {tuple(e[i:i + least]) for e in earlier for i in range(len(e) - least + 1)}
+    return {i + k for i in range(len(words) - least + 1) if tuple(words[i:i + least]) in known for k in range(least)}
+
+
+def test_only_what_one_earlier_document_holds_in_a_row_is_cut(spark):
+    r = random.Random(9)
+    sentences = [prose(r, r.randint(6, 24)).replace(".", "") + "." for _ in range(60)]
+    rows = [(i, " ".join(r.choices(sentences, k=r.randint(1, 8)))) for i in range(400)]
+    a, b, c = (prose(r, 10).replace(".", "") + "." for _ in range(3))
+    rows += [(1000, f"{a} {b}"), (1001, f"{b} {c}"), (1002, f"{a} {b} {c}"), (1003, f"{a} {b} {c}")]
+    got = {x.row.doc_id: x for x in deduplicated(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [got[i].n_removed for i in range(1000, 1004)] == [0, 0, 0, 30]
+    earlier, cut, repeated = [], 0, 0
+    for i, text in rows[:400]:
+        words = text.split()
+        # An earlier place of the same text counts too.
+        may_go = held_in_a_row(words, earlier, 25) | (held_in_a_row(words, [words], 25) if len(set(words)) < len(words) else set())
+        kept = got[i].kept_text.split()
+        assert len(words) - len(kept) == got[i].n_removed <= len(may_go)
+        cut, repeated = cut + got[i].n_removed, repeated + len(held_in_a_row(words, earlier, 25))
+        earlier.append(words)
+    assert cut > 0.9 * repeated
+
+
 def test_repeats_inside_one_text_and_empty_table(spark):
     passage = prose(random.Random(6), 60)
     docs = spark.createDataFrame([(1, f"{passage}\n{passage}\nend")], "doc_id long, text string")

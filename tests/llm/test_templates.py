@@ -38,6 +38,23 @@ def test_common_values_of_variable_fields_hide_no_template(spark, n):
     assert [x.row.doc_id for x in got.where("n_removed = 0").collect()] == [0]
 
 
+@pytest.mark.parametrize("n", [300, 30_000])
+def test_templates_that_begin_with_names_go(spark, n):
+    # Made-up bylines.
+    r = random.Random(4)
+    name = lambda: "".join(r.choices("abcde", k=2)).title()
+    docs = spark.createDataFrame([(i, f"By {name()} {name()} for the daily news team") for i in range(n)], "doc_id long, text string")
+    assert [x.row.doc_id for x in deduplicated_lines(docs).where("n_removed = 0").collect()] == [0]
+
+
+@pytest.mark.parametrize("n", [12, 1200])
+def test_sentences_that_begin_alike_stay(spark, n):
+    r = random.Random(5)
+    word = lambda: "".join(r.choices("abcdefghij", k=6))
+    docs = spark.createDataFrame([(i, f"It was a good {word()} {word()}") for i in range(n)], "doc_id long, text string")
+    assert deduplicated_lines(docs).where("n_removed > 0").count() == 0
+
+
 def test_a_document_counts_once_however_many_lines_it_has(spark):
     rows = [(i, "\n".join(f"Measured at station {k} on day {i}" for k in range(12))) for i in range(9)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
