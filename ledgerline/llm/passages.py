@@ -147,8 +147,9 @@ def deduplicated(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFra
                 for t, r in zip(texts, repeats, strict=True)]
         return pd.DataFrame(rows, columns=["kept_text", "n_removed"])
 
+    # A deterministic function would run a second time for a later filter on its result.
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"))
-    return (rows.join(repeated, "doc_id", "left").select("row", cleaned("row.text", "repeated").alias("c"))
+    return (rows.join(repeated, "doc_id", "left").select("row", cleaned.asNondeterministic()("row.text", "repeated").alias("c"))
             .select("row", "c.*"))
 
 

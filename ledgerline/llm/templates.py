@@ -165,9 +165,10 @@ def deduplicated_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> D
                 for t, x in zip(texts, lines, strict=True)]
         return pd.DataFrame(rows, columns=["kept_text", "n_removed"])
 
+    # A deterministic function would run a second time for a later filter on its result.
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"))
     return (rows.join(recurring_lines(docs, min_documents), "doc_id", "left")
-            .select("row", cleaned("row.text", "lines").alias("c")).select("row", "c.*"))
+            .select("row", cleaned.asNondeterministic()("row.text", "lines").alias("c")).select("row", "c.*"))
 
 
 def documents_without_templates(spark: SparkSession, folder: str) -> DataFrame:

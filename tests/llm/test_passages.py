@@ -80,9 +80,12 @@ def test_only_what_one_earlier_document_holds_in_a_row_is_cut(spark):
         may_go = held_in_a_row(words, earlier, 25) | (held_in_a_row(words, [words], 25) if len(set(words)) < len(words) else set())
         kept = got[i].kept_text.split()
         assert len(words) - len(kept) == got[i].n_removed <= len(may_go)
+        # Passages of 50 words and more are found whatever their place, shorter ones often.
+        long = held_in_a_row(words, earlier, 50)
+        assert got[i].n_removed >= 0.8 * len(long)
         cut, repeated = cut + got[i].n_removed, repeated + len(held_in_a_row(words, earlier, 25))
         earlier.append(words)
-    assert cut > 0.9 * repeated
+    assert cut > 0.8 * repeated
 
 
 def test_repeats_inside_one_text_and_empty_table(spark):
