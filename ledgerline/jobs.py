@@ -459,6 +459,12 @@ def confirm_import(spark: SparkSession, tables_dir: str) -> DataFrame:
     return review.confirm_import(batches, sent)
 
 
+def reuse_review_decisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How other uploads of the same publication were classified, for items not yet decided."""
+    t = _tables(spark, tables_dir)
+    return review.reusable_decisions(clean_batches(t), review.chosen_edits(t.sheet_files, t.sheet_edits))
+
+
 def licence_cost_overview(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Estimated cost of the latest export's long copies per level, stored as a sheet of its own."""
     from ledgerline.plans.store import Write
@@ -557,6 +563,17 @@ def repair_unmapped_worklists(spark: SparkSession, tables_dir: str, work_dir: st
     return repair_unmapped(store, load_department_map(spark, tables_dir))
 
 
+def close_academic_year(spark: SparkSession, tables_dir: str, year: int = 2023, work_dir: str | None = None) -> DataFrame:
+    """List the exports' items, then move those of ``year`` into its dossier; the dossier as stored."""
+    from ledgerline.plans.closing import close_year, year_dossier
+    from ledgerline.plans.worklists import append_unlisted
+    t = _tables(spark, tables_dir)
+    store = _store(spark, "worklists", work_dir)
+    append_unlisted(store, clean_batches(t))
+    close_year(store, year, review.chosen_edits(t.sheet_files, t.sheet_edits))
+    return year_dossier(store, year)
+
+
 def distribute_faculty_worklists(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write the latest export's new and changed items per group and as an all-items list.
 

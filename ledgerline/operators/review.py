@@ -278,6 +278,29 @@ def confirm_import(batches: DataFrame, sent: DataFrame, profile: Profile = DEFAU
         profile.key, "sent_class", "upstream_class", "checked_in", outcome.alias("outcome"))
 
 
+def reusable_decisions(batches: DataFrame, chosen: DataFrame, part_length: int = 4,
+                       profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """Undecided items whose publication has decided ones, with the classes given to those.
+
+    Uploads of one publication share their DOI, as last exported, but for its last
+    ``part_length`` characters, which name the part; case and surrounding white space don't
+    matter.  Conflicting decisions are all listed.  Decisions are counted per publication before
+    the join, so a publication uploaded very often has one row on that side.
+    """
+    sent = finished_edits(chosen, profile).select(profile.key, trimmed("manual_classification").alias("sent_class"))
+    doi = F.lower(trimmed("doi"))
+    publication = F.left(doi, F.length(doi) - part_length)
+    items = (
+        batches.groupBy(profile.key).agg(F.max_by("doi", F.struct("export_date", "source_file")).alias("doi"))
+        .select(profile.key, publication.alias("publication"))
+        .where("publication <> ''").join(sent, profile.key, "left")
+    )
+    decided = items.where("sent_class IS NOT NULL").groupBy("publication").agg(
+        F.count(F.lit(1)).alias("decided_items"), F.sort_array(F.collect_set("sent_class")).alias("classes"))
+    return items.where("sent_class IS NULL").join(decided, "publication").select(
+        profile.key, "publication", "decided_items", "classes")
+
+
 def review_outcomes(batches: DataFrame, chosen: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     """Why each returned item is or isn't sent upstream, judged by its chosen edit alone."""
     known = batches.select(profile.key).distinct().withColumn("_known", F.lit(True))

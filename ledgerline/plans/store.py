@@ -82,26 +82,31 @@ class TableStore:
         rows = self._ledger()
         return max((r.commit_no for r in rows), default=0)
 
-    def paths(self, table: str) -> list[str]:
+    def _entry(self, table: str, at: int | None = None):
+        """The ledger row of the last commit, up to number ``at``, that wrote ``table``."""
+        rows = [r for r in self._ledger() if r.table_name == table and (at is None or r.commit_no <= at)]
+        return max(rows, key=lambda r: r.commit_no, default=None)
+
+    def paths(self, table: str, at: int | None = None) -> list[str]:
         """Part folders of ``table`` at the last commit that wrote it (empty if never)."""
-        rows = [r for r in self._ledger() if r.table_name == table]
-        if not rows:
-            return []
-        return list(max(rows, key=lambda r: r.commit_no).paths)
+        entry = self._entry(table, at)
+        return list(entry.paths) if entry else []
 
     # -- reading ----------------------------------------------------------------------
-    def read(self, table: str, schema: T.StructType | None = None) -> DataFrame | None:
-        """The committed state of ``table``; a missing table reads as empty (or None).
+    def read(self, table: str, schema: T.StructType | None = None, at: int | None = None) -> DataFrame | None:
+        """The committed state of ``table``, by default the latest, else as of commit ``at``.
+
+        A missing table reads as empty with ``schema``, as None without.
 
         Without ``schema`` the column types are those written, also for partition columns,
         whose folder names would otherwise be read as numbers or dates where they look so.
         """
-        paths = self.paths(table)
+        paths = self.paths(table, at)
         if not paths:
             return self.spark.createDataFrame([], schema) if schema is not None else None
         reader = self.spark.read.option("basePath", f"{self.root}/{table}")
         if schema is None:
-            last = max((r for r in self._ledger() if r.table_name == table), key=lambda r: r.commit_no)
+            last = self._entry(table, at)
             schema = T.StructType.fromJson(json.loads(last.schema)) if last.schema else None
         if schema is not None:
             reader = reader.schema(T.StructType(schema.fields + [T.StructField("part", T.StringType())]))

@@ -42,11 +42,13 @@ def append_unlisted(store: TableStore, batches: DataFrame, profile: Profile = DE
     """Append never-listed keys to the master list and the group lists; False if none.
 
     The delta is the first row of each key not yet listed; an empty delta writes nothing.
+    Items of closed academic years, which left the lists for a dossier, stay out.
     """
-    listed = store.read("master_list")
     delta = first_listing(batches, profile)
-    if listed is not None:
-        delta = delta.join(listed.select(profile.key), profile.key, "left_anti")
+    for table in ("master_list", "dossiers"):
+        held = store.read(table)
+        if held is not None:
+            delta = delta.join(held.select(profile.key), profile.key, "left_anti")
     delta = delta.persist()
     try:
         if delta.isEmpty():
@@ -68,6 +70,13 @@ def group_lists(store: TableStore) -> DataFrame:
     return store.read("group_lists").select(*GROUP_COLUMNS)
 
 
+def with_edits(rows: DataFrame, edits: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """Listed rows with reviewers' values entered; a blank value keeps the listed one."""
+    entered = edits.select(profile.key, *[trim_blank(c).alias(f"_e_{c}") for c in profile.reviewer])
+    return rows.join(entered, profile.key, "left").select(*[
+        F.coalesce(f"_e_{c}", c).alias(c) if c in profile.reviewer else F.col(c) for c in rows.columns])
+
+
 def enter_edits(store: TableStore, edits: DataFrame, profile: Profile = DEFAULT_PROFILE) -> None:
     """Enter reviewers' values into the listed rows of the group lists.
 
@@ -77,10 +86,7 @@ def enter_edits(store: TableStore, edits: DataFrame, profile: Profile = DEFAULT_
     lists = store.read("group_lists")
     if lists is None:
         return
-    entered = edits.select(profile.key, *[trim_blank(c).alias(f"_e_{c}") for c in profile.reviewer])
-    rows = lists.join(entered, profile.key, "left").select(*[
-        F.coalesce(f"_e_{c}", c).alias(c) if c in profile.reviewer else F.col(c) for c in lists.columns])
-    store.commit({"group_lists": Write(rows, "replace", ("group",))})
+    store.commit({"group_lists": Write(with_edits(lists, edits, profile), "replace", ("group",))})
 
 
 def sync_group_lists(store: TableStore, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
