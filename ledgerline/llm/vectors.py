@@ -1,9 +1,10 @@
 """Near-duplicate embeddings by tiled comparison in order of principal components.
 
 Vectors are scaled to length one and turned so that their leading dimensions carry most of
-the variance.  Tiles of similar vectors are compared pair by pair: first by their bounding
-boxes, then by the products of the leading dimensions plus a bound on the rest, the product
-of the remaining lengths.  Only pairs that can still reach the threshold are computed in full.
+the variance.  Tiles of similar vectors are paired by their bounding boxes alone; the vectors
+of a pair of tiles meet only after that.  They are compared by the products of the leading
+dimensions plus a bound on the rest, the product of the remaining lengths.  Only pairs that can
+still reach the threshold are computed in full, from the vectors as given.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from ledgerline.llm.frames import read_table, stored
 TILE = 1024
 BOX = 6
 LEADING = 16
-# Cells per leading component in the order in which vectors are dealt to tiles.
+# Width of the cells of the leading components by which vectors are dealt to tiles and tiles paired.
 CELL = 0.25
 
 
@@ -40,8 +41,13 @@ def distinct_vectors(rows: DataFrame) -> DataFrame:
             .withColumn("node", F.monotonically_increasing_id()))
 
 
+def _scaled(v: np.ndarray) -> np.ndarray:
+    """Vectors divided by a power of two each, which keeps all digits and prevents overflow."""
+    return np.ldexp(v, -np.frexp(np.abs(v).max(axis=1, keepdims=True))[1])
+
+
 def _unit(v: np.ndarray) -> np.ndarray:
-    v = v / np.abs(v).max(axis=1, keepdims=True)
+    v = _scaled(v)
     return v / np.sqrt((v * v).sum(axis=1, keepdims=True))
 
 
@@ -63,45 +69,71 @@ def principal_axes(vectors: DataFrame, dims: int) -> np.ndarray:
 
 
 def _tiles(vectors: DataFrame, axes: np.ndarray) -> DataFrame:
-    """Turned vectors packed into tiles of one label, with the tile's bounds in ``BOX`` dimensions."""
+    """Similar vectors of one label packed into tiles, with the tile's bounds in ``BOX`` turned dimensions."""
     dims, box = len(axes), min(BOX, len(axes))
     order = [f"cell{i}" for i in range(min(3, dims))]
 
     def turn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
-                u = _unit(_matrix(batch["v"])) @ axes
+                v = _scaled(_matrix(batch["v"]))
+                u = _unit(v) @ axes
                 cells = {c: np.floor(u[:, i] / CELL).astype(np.int32) for i, c in enumerate(order)}
                 yield pd.DataFrame({"label": batch["label"], "node": batch["node"], "copies": batch["copies"],
-                                    "u": [x.tobytes() for x in u], **cells})
+                                    "v": [x.tobytes() for x in v], **cells})
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for label, rows in batch.groupby("label", sort=False):
                 for at in range(0, len(rows), TILE):
                     part = rows[at:at + TILE]
-                    u = np.frombuffer(b"".join(part["u"]), dtype=np.float64).reshape(-1, dims)
-                    yield pd.DataFrame({"label": [label], "first": [part["node"].iloc[0]], "u": [u.tobytes()],
+                    v = np.frombuffer(b"".join(part["v"]), dtype=np.float64).reshape(-1, dims)
+                    u = _unit(v) @ axes
+                    yield pd.DataFrame({"label": [label], "first": [part["node"].iloc[0]], "v": [v.tobytes()],
                                         "nodes": [part["node"].to_numpy(np.int64).tobytes()],
                                         "copies": [part["copies"].to_numpy(np.int64).tobytes()],
                                         "low": [u[:, :box].min(axis=0)], "high": [u[:, :box].max(axis=0)]})
 
     cells = ", ".join(f"{c} int" for c in order)
     turned = vectors.where(F.size("v") == dims).select("label", "node", "copies", "v").mapInPandas(
-        turn, f"label int, node long, copies long, u binary, {cells}")
+        turn, f"label int, node long, copies long, v binary, {cells}")
     return (turned.repartitionByRange("label", *order, "node").sortWithinPartitions("label", *order)
-            .mapInPandas(pack, "label int, first long, u binary, nodes binary, copies binary, "
+            .mapInPandas(pack, "label int, first long, v binary, nodes binary, copies binary, "
                                "low array<double>, high array<double>"))
 
 
-def linked(a: np.ndarray, b: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of all pairs of rows of ``a`` and ``b`` whose product reaches the threshold."""
-    k = min(LEADING, a.shape[1])
-    rest = np.sqrt((a[:, k:] ** 2).sum(axis=1))[:, None] * np.sqrt((b[:, k:] ** 2).sum(axis=1))
-    i, j = np.nonzero(a[:, :k] @ b[:, :k].T + rest >= threshold - 1e-9)
-    full = np.concatenate([np.einsum("ij,ij->i", a[i[s:s + 100_000]], b[j[s:s + 100_000]])
-                           for s in range(0, len(i), 100_000)] or [np.zeros(0)])
-    found = full >= threshold
+def _tile_pairs(tiles: DataFrame, dims: int, threshold: float) -> DataFrame:
+    """(first, other_first) for tiles of one label whose boxes are near enough to hold a link.
+
+    Only the boxes are joined, one row per tile.  They meet in cells of the two leading
+    components, so a label that holds most of the vectors is spread over many keys.
+    """
+    reach = (max(2 - 2 * threshold, 0) + 1e-9) ** 0.5
+    cells = [f"cell{i}" for i in range(min(2, dims))]
+    box = tiles.select("label", "first", "low", "high")
+
+    def dealt(rows: DataFrame, low: str, high: str, margin: float) -> DataFrame:
+        for i, cell in enumerate(cells):
+            rows = rows.withColumn(cell, F.expr(f"explode(sequence(CAST(floor(({low}[{i}] - {margin!r}D) / {CELL}D) AS int), "
+                                                f"CAST(floor(({high}[{i}] + {margin!r}D) / {CELL}D) AS int)))"))
+        return rows
+
+    other = box.select("label", *(F.col(c).alias(f"other_{c}") for c in ("first", "low", "high")))
+    gap = ("aggregate(zip_with(zip_with(low, other_high, (x, y) -> x - y), zip_with(other_low, high, (x, y) -> x - y), "
+           "(x, y) -> greatest(x, y, 0D)), 0D, (s, x) -> s + x * x)")
+    met = dealt(box, "low", "high", reach).join(dealt(other, "other_low", "other_high", 0.0), ["label", *cells])
+    return met.where(f"first <= other_first AND {gap} <= {reach * reach!r}D").select("first", "other_first").distinct()
+
+
+def linked(a: np.ndarray, b: np.ndarray, axes: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of all pairs of rows of ``a`` and ``b`` whose cosine reaches the threshold."""
+    u, w, k = _unit(a) @ axes, _unit(b) @ axes, min(LEADING, len(axes))
+    rest = np.sqrt((u[:, k:] ** 2).sum(axis=1))[:, None] * np.sqrt((w[:, k:] ** 2).sum(axis=1))
+    i, j = np.nonzero(u[:, :k] @ w[:, :k].T + rest >= threshold - 1e-9)
+    lengths, others = np.sqrt((a * a).sum(axis=1)), np.sqrt((b * b).sum(axis=1))
+    products = np.concatenate([np.einsum("ij,ij->i", a[i[s:s + 100_000]], b[j[s:s + 100_000]])
+                               for s in range(0, len(i), 100_000)] or [np.zeros(0)])
+    found = products / (lengths[i] * others[j]) >= threshold
     return i[found], j[found]
 
 
@@ -118,16 +150,16 @@ def _roots(n: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
         root = low
 
 
-def _compared(tiles: DataFrame, dims: int, threshold: float) -> DataFrame:
+def _compared(tiles: DataFrame, axes: np.ndarray, threshold: float) -> DataFrame:
     """Per vector and pair of tiles: how many rows it links with, and one link to its group there."""
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for t in batch.itertuples():
                 same = t.first == t.other_first
-                a, b = (np.frombuffer(x, dtype=np.float64).reshape(-1, dims) for x in (t.u, t.other_u))
+                a, b = (np.frombuffer(x, dtype=np.float64).reshape(-1, len(axes)) for x in (t.v, t.other_v))
                 nodes, others = (np.frombuffer(x, dtype=np.int64) for x in (t.nodes, t.other_nodes))
                 copies, other_copies = (np.frombuffer(x, dtype=np.int64) for x in (t.copies, t.other_copies))
-                i, j = linked(a, b, threshold)
+                i, j = linked(a, b, axes, threshold)
                 if same:
                     i, j = i[i != j], j[i != j]
                     links, ids = np.bincount(i, copies[j], len(nodes)), nodes
@@ -139,12 +171,11 @@ def _compared(tiles: DataFrame, dims: int, threshold: float) -> DataFrame:
                 roots = _roots(len(ids), i, j)
                 yield pd.DataFrame({"node": ids[some], "links": links[some].astype(np.int64), "root": ids[roots[some]]})
 
-    other = tiles.select("label", *(F.col(c).alias(f"other_{c}") for c in tiles.columns if c != "label"))
-    gap = ("aggregate(zip_with(zip_with(low, other_high, (x, y) -> x - y), zip_with(other_low, high, (x, y) -> x - y), "
-           "(x, y) -> greatest(x, y, 0D)), 0D, (s, x) -> s + x * x)")
-    pairs = tiles.join(other, "label").where(f"first <= other_first AND {gap} <= {2 - 2 * threshold + 1e-9!r}D")
-    return (pairs.select("first", "other_first", "u", "other_u", "nodes", "other_nodes", "copies", "other_copies")
-            .repartition("first", "other_first").mapInPandas(compare, "node long, links long, root long"))
+    # Merge joins leave the pairs spread over the tasks, also when the tiles are few.
+    packed = tiles.select("first", "v", "nodes", "copies").hint("merge")
+    pairs = _tile_pairs(tiles, len(axes), threshold).join(packed, "first").join(
+        packed.select(*(F.col(c).alias(f"other_{c}") for c in packed.columns)).hint("merge"), "other_first")
+    return pairs.mapInPandas(compare, "node long, links long, root long")
 
 
 def vector_groups(rows: DataFrame, threshold: float = 0.93) -> DataFrame:
@@ -158,8 +189,8 @@ def vector_groups(rows: DataFrame, threshold: float = 0.93) -> DataFrame:
     vectors = stored(distinct_vectors(rows), "vectors")
     found = None
     for (dims,) in vectors.select(F.size("v")).distinct().collect():
-        tiles = stored(_tiles(vectors, principal_axes(vectors, dims)), "tiles")
-        part = _compared(tiles, dims, threshold)
+        axes = principal_axes(vectors, dims)
+        part = _compared(stored(_tiles(vectors, axes), "tiles"), axes, threshold)
         found = part if found is None else found.union(part)
     if found is None:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"),

@@ -37,3 +37,12 @@ def test_groups_equal_all_pairs(spark):
 
 def test_empty_table(spark):
     assert vector_groups(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_vectors_of_one_label_in_many_tiles(spark, monkeypatch):
+    monkeypatch.setattr("ledgerline.llm.vectors.TILE", 4)
+    r = np.random.default_rng(2)
+    centres = r.normal(size=(20, 5))
+    scales = [1.0, 1e15]
+    rows = [(i, [float(np.float32(x)) for x in (centres[i % 20] + r.normal(size=5) * 0.15) * scales[i % 2]], 1, None) for i in range(240)]
+    assert sorted(tuple(x) for x in vector_groups(spark.createDataFrame(rows, SCHEMA)).collect()) == expected(rows, 0.93)
