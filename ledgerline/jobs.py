@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import changes, filters, history, lifecycle, reports, review
 from ledgerline.operators.batches import (
-    clean_batches, last_batch, ordered_files, prepared_rows, recent_batches, validate_export_batch,
+    clean_batches, last_batch, newest_files, ordered_files, prepared_rows, recent_batches, validate_export_batch,
 )
 from ledgerline.operators.common import bounded_broadcast
 from ledgerline.operators.prepare import (
@@ -500,11 +500,18 @@ def prepare_export_snapshot(spark: SparkSession, tables_dir: str, work_dir: str
 
 
 def latest_snapshot_rows(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Prepared rows of the most recent export date in the stored snapshot."""
+    """Prepared rows of the most recent export date in the stored snapshot.
+
+    Only the exports of the latest date are prepared and stored; earlier dates stay as they are.
+    """
     from ledgerline.plans.snapshot import latest_snapshot, write_snapshot
     from ledgerline.plans.store import work_root
-    path = work_dir or work_root(spark, "snapshot")
-    write_snapshot(prepared_rows(_tables(spark, tables_dir)), path)
+    t, path = _tables(spark, tables_dir), work_dir or work_root(spark, "snapshot")
+    newest = newest_files(t)
+    rows = prepared_rows(t.replace(export_rows=t.export_rows.where(F.col("source_file").isin(newest))))
+    if not newest:
+        return rows
+    write_snapshot(rows, path)
     return latest_snapshot(spark, path)
 
 

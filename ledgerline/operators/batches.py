@@ -47,6 +47,14 @@ def ordered_files(tables: Tables) -> DataFrame:
     return tables.facts[key]
 
 
+def newest_files(tables: Tables, profile: Profile = DEFAULT_PROFILE) -> list[str]:
+    """The files of the latest export date that has any row with a key."""
+    keyed = tables.export_rows.where(F.col(profile.key).isNotNull()).select("source_file").distinct()
+    newest = (keyed.join(ordered_files(tables), "source_file").groupBy("export_date")
+              .agg(F.collect_list("source_file").alias("files")).orderBy(F.desc("export_date")).first())
+    return newest.files if newest else []
+
+
 def department_lookup(tables: Tables) -> DataFrame:
     """The checked department lookup, validated once per set of tables."""
     if "department_map:lookup" not in tables.facts:
@@ -70,10 +78,12 @@ def _prepare(rows: DataFrame, tables: Tables, profile: Profile, how: str,
 def prepared_rows(tables: Tables, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     """Every export row with a key, prepared; rows equal in every column appear once.
 
-    Differing rows of one key in one file are all kept.
+    Differing rows of one key in one file are all kept.  Only rows whose key repeats within
+    their file can be equal, so only those are shuffled to find repeats.
     """
-    rows = normalize_null_tokens(tables.export_rows).where(F.col(profile.key).isNotNull())
-    return _prepare(rows.dropDuplicates(), tables, profile, "left").select(*PREPARED_COLUMNS)
+    apart = split_repeats(normalize_null_tokens(tables.export_rows), profile)
+    rows = apart.single.unionByName(apart.repeated.drop("_copies"))
+    return _prepare(rows, tables, profile, "left").select(*PREPARED_COLUMNS)
 
 
 @dataclass(frozen=True)
@@ -94,17 +104,24 @@ class Validation:
         self.repeated.unpersist()
 
 
-def validate_rows(rows: DataFrame, profile: Profile = DEFAULT_PROFILE,
-                  repeat_limit: int = BROADCAST_ROW_LIMIT) -> Validation:
-    """Split export rows (null tokens already nulled) into clean rows and rejections.
+@dataclass(frozen=True)
+class Repeats:
+    """Rows with a key, apart by whether their key occurs once in their file."""
+
+    single: DataFrame     # rows of keys that occur once
+    repeated: DataFrame   # distinct rows of the other keys, with their number of ``_copies``
+    few: bool             # whether the repeating keys are few enough to broadcast
+
 
-    Most keys occur once per file, and such a row is clean as it is.  So the rows are
-    first counted per (file, key) with a narrow, partially aggregated shuffle of two
-    columns; the keys that repeat are counted on the driver and, within
-    ``repeat_limit``, broadcast.  Rows of single keys then pass with a map-side anti join
-    (no shuffle of full rows at all) and only the repeated keys' rows are shuffled for the
-    exact de-duplication and conflict check.  Beyond the limit every keyed row takes the
-    shuffled path, so the result is the same either way.
+def split_repeats(rows: DataFrame, profile: Profile = DEFAULT_PROFILE,
+                  repeat_limit: int = BROADCAST_ROW_LIMIT) -> Repeats:
+    """Set apart the rows whose key repeats within their file, and de-duplicate only those.
+
+    The rows are first counted per (file, key) with a narrow, partially aggregated shuffle of
+    two columns; the keys that repeat are counted on the driver and, within ``repeat_limit``,
+    broadcast.  Rows of single keys then pass with a map-side anti join (no shuffle of full
+    rows at all).  Beyond the limit every keyed row takes the shuffled path and counts as
+    repeated, so the distinct rows are the same either way.
     """
     key = profile.key
     cols = ["source_file"] + list(EXPORT_COLUMNS)
@@ -123,9 +140,20 @@ def validate_rows(rows: DataFrame, profile: Profile = DEFAULT_PROFILE,
         single = keyed.limit(0)
         multi = keyed
     # Exact copies collapse in a partial aggregate keyed by the whole row, so even a pair
-    # repeated millions of times is not gathered in one task; versions per pair are then
-    # counted by another partial aggregate.
-    repeated = multi.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    # repeated millions of times is not gathered in one task.
+    return Repeats(single, multi.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies")), small)
+
+
+def validate_rows(rows: DataFrame, profile: Profile = DEFAULT_PROFILE,
+                  repeat_limit: int = BROADCAST_ROW_LIMIT) -> Validation:
+    """Split export rows (null tokens already nulled) into clean rows and rejections.
+
+    Most keys occur once per file, and such a row is clean as it is; only the distinct rows of
+    repeated keys (see :func:`split_repeats`) are checked for conflicts.
+    """
+    apart = split_repeats(rows, profile, repeat_limit)
+    single, repeated, small = apart.single, apart.repeated, apart.few
+    key, pair = profile.key, ["source_file", profile.key]
     versions = repeated.groupBy(*pair).agg(
         F.count(F.lit(1)).alias("_versions"), F.sum("_copies").alias("_rows"))
     conflict_keys = versions.where(F.col("_versions") > 1)

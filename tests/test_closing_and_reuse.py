@@ -63,3 +63,4 @@ def test_without_any_export(spark, scratch):
         getattr(tables, name).write.parquet(f"{scratch}/{name}.parquet")
     assert jobs.close_academic_year(spark, scratch).count() == 0
     assert jobs.reuse_review_decisions(spark, scratch).count() == 0
+    assert jobs.latest_snapshot_rows(spark, scratch).count() == 0

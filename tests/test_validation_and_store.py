@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerline import jobs
 from ledgerline.operators.batches import clean_batches, validate_export_batch
 from ledgerline.operators.prepare import DuplicateMappingError, checked_lookup
 from ledgerline.plans.store import TableStore, Write
@@ -78,3 +79,15 @@ def test_store_ignores_uncommitted_parts(spark, scratch):
     store.commit({"t": Write(spark.range(1))})
     assert store.read("t").count() == 1
     assert store.last_commit() == 3
+
+
+def test_latest_snapshot_skips_exports_without_keys(spark, scratch):
+    names = ["export_02_09_2024.xlsx", "export_09_09_2024.xlsx", "export_16_09_2024.xlsx"]
+    files = [export_file(n, dt.datetime(2024, 9, 20)) for n in names]
+    rows = [export_row(f"drop/exports/{n}", material_id=k, title=t) for n, k, t in
+            ((names[0], 1, "a"), (names[1], 1, "a"), (names[1], 1, "a"), (names[1], 1, "b"), (names[2], None, "no key"))]
+    tables = make_tables(spark, rows, files, [])
+    for name in ("export_rows", "export_files", "department_map"):
+        getattr(tables, name).write.parquet(f"{scratch}/in/{name}.parquet")
+    got = jobs.latest_snapshot_rows(spark, f"{scratch}/in", work_dir=f"{scratch}/out")
+    assert sorted((r.material_id, r.title) for r in got.collect()) == [(1, "a"), (1, "b")]
