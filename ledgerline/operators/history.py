@@ -8,9 +8,9 @@ time each state was seen.  With ``order = (export_date, source_file)``:
 * ``item_history``: one row per (key, state), dated by the state's first export;
 * ``archive``: the key's first row.
 
-So each table is one aggregation keyed by the item (partial aggregation, no driver loop)
-and merging stored state with new batches is the same aggregation over their union,
-which also makes late-arriving exports fold correctly.
+So each table is one aggregation keyed by the item (partial aggregation, no driver loop).
+Merging stored state with new batches compares the same order keys, which also makes
+late-arriving exports fold correctly.
 """
 
 from __future__ import annotations
@@ -53,16 +53,22 @@ def current_table(batches: DataFrame, profile: Profile = DEFAULT_PROFILE,
 
 def merge_current(stored: DataFrame, batches: DataFrame, profile: Profile = DEFAULT_PROFILE,
                   first_columns=CURRENT_FIRST) -> DataFrame:
-    """Fold new batch rows into a stored current table (order-independent)."""
-    new = current_table(batches, profile, first_columns)
-    both = stored.unionByName(new)
-    return (
-        both.groupBy(profile.key).agg(
-            F.min_by(F.struct("_first", *first_columns), F.col("_first")).alias("f"),
-            F.max_by(F.struct("_last", *profile.tracked), F.col("_last")).alias("l"),
-        )
-        .select(profile.key, "f.*", "l.*")
-    )
+    """Fold new batch rows into a stored current table (order-independent).
+
+    One join by key: a table stored in buckets of the key stays where it is, and only the new
+    rows are shuffled.
+    """
+    def halves(table: DataFrame, first: str, last: str) -> DataFrame:
+        return table.select(profile.key, F.struct("_first", *first_columns).alias(first),
+                            F.struct("_last", *profile.tracked).alias(last))
+
+    both = halves(stored, "f", "l").join(
+        halves(current_table(batches, profile, first_columns), "new_f", "new_l"), profile.key, "full_outer")
+    return both.select(
+        profile.key,
+        F.when(F.col("f._first") <= F.col("new_f._first"), F.col("f")).otherwise(F.coalesce("new_f", "f")).alias("f"),
+        F.when(F.col("l._last") > F.col("new_l._last"), F.col("l")).otherwise(F.coalesce("new_l", "l")).alias("l"),
+    ).select(profile.key, "f.*", "l.*")
 
 
 def history_table(batches: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:

@@ -13,6 +13,10 @@ write adds one to the previous list.  So:
 
 The ledger holds one row per table and commit, so it stays small; it is read on the
 driver to resolve paths, like a file listing.
+
+A table that is merged with new rows by key again and again can be kept in buckets of that key:
+the merge then shuffles the new rows only.  Spark reads and writes buckets through its catalog,
+so such a part is named there for the moment of the read or write; its files stay in the store.
 """
 
 from __future__ import annotations
@@ -30,6 +34,8 @@ LEDGER_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType(), False),
     T.StructField("paths", T.ArrayType(T.StringType()), False),
     T.StructField("schema", T.StringType()),
+    T.StructField("bucket_by", T.StringType()),
+    T.StructField("buckets", T.IntegerType()),
 ])
 
 
@@ -45,13 +51,21 @@ def work_root(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/ledgerline/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def _passing_name() -> str:
+    return f"ledgerline_{uuid.uuid4().hex}"
+
+
 @dataclass
 class Write:
-    """One table write of a commit: ``mode`` is ``replace`` or ``append``."""
+    """One table write of a commit: ``mode`` is ``replace`` or ``append``.
+
+    ``bucket_by`` names the key of a replaced table to keep in buckets.
+    """
 
     df: DataFrame
     mode: str = "replace"
     partition_by: tuple[str, ...] = ()
+    bucket_by: str | None = None
 
 
 class TableStore:
@@ -104,15 +118,31 @@ class TableStore:
         paths = self.paths(table, at)
         if not paths:
             return self.spark.createDataFrame([], schema) if schema is not None else None
+        last = self._entry(table, at)
+        if last.buckets:
+            return self._read_buckets(last)
         reader = self.spark.read.option("basePath", f"{self.root}/{table}")
         if schema is None:
-            last = self._entry(table, at)
             schema = T.StructType.fromJson(json.loads(last.schema)) if last.schema else None
         if schema is not None:
             reader = reader.schema(T.StructType(schema.fields + [T.StructField("part", T.StringType())]))
         return reader.parquet(*paths).drop("part")
 
+    def _read_buckets(self, entry) -> DataFrame:
+        name, (path,) = _passing_name(), entry.paths
+        columns = T.StructType.fromJson(json.loads(entry.schema)).toDDL()
+        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY (`{entry.bucket_by}`) "
+                       f"INTO {entry.buckets} BUCKETS LOCATION '{path}'")
+        df = self.spark.table(name)
+        self.spark.sql(f"DROP TABLE {name}")
+        return df
+
     # -- writing ----------------------------------------------------------------------
+    def _bucket_count(self, table: str) -> int:
+        """As many buckets as the table has, at first as many as a shuffle has partitions."""
+        last = self._entry(table)
+        return last and last.buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+
     def commit(self, writes: dict[str, Write]) -> int:
         """Write every table of the commit, then record them in the ledger in one append."""
         number = self.last_commit() + 1
@@ -123,9 +153,15 @@ class TableStore:
             writer = w.df.write.mode("errorifexists")
             if w.partition_by:
                 writer = writer.partitionBy(*w.partition_by)
-            writer.parquet(path)
+            buckets = self._bucket_count(table) if w.bucket_by else None
+            if buckets:
+                name = _passing_name()
+                writer.format("parquet").bucketBy(buckets, w.bucket_by).option("path", path).saveAsTable(name)
+                self.spark.sql(f"DROP TABLE {name}")
+            else:
+                writer.parquet(path)
             before = self.paths(table) if w.mode == "append" else []
-            entries.append((number, table, before + [path], w.df.schema.json()))
+            entries.append((number, table, before + [path], w.df.schema.json(), w.bucket_by, buckets))
         (self.spark.createDataFrame(entries, LEDGER_SCHEMA).coalesce(1)
          .write.mode("append").parquet(f"{self.root}/_commits"))
         self._cached = None

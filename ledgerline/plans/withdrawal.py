@@ -56,6 +56,7 @@ def withdraw_export(store: TableStore, tables: Tables, source_file: str, profile
               "archive": history.archive_table(rest, profile, ARCHIVE_STORED)}
     before = {name: store.read(name) for name in folded}
     writes = {name: Write(before[name].join(touched, key, "left_anti").unionByName(new)) for name, new in folded.items()}
+    writes["current"].bucket_by = key
     lists, from_here = store.read("worklists"), F.col("source_file") == source_file
     relisted = folded["archive"].join(lists.where(from_here).select(key), key, "left_semi").withColumn("group", group_label("faculty"))
     writes["worklists"] = Write(lists.where(~from_here).unionByName(relisted), "replace", ("group",))

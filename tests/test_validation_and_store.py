@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline import jobs
+from ledgerline.operators import history
 from ledgerline.operators.batches import clean_batches, validate_export_batch
 from ledgerline.operators.prepare import DuplicateMappingError, checked_lookup
 from ledgerline.plans.store import TableStore, Write
@@ -81,6 +82,23 @@ def test_store_ignores_uncommitted_parts(spark, scratch):
     assert store.last_commit() == 3
 
 
+def test_stored_current_table_is_merged_in_place(spark, scratch, odd):
+    store, batches = TableStore(spark, scratch), clean_batches(odd)
+    first = batches.where(F.col("source_file") == CSV)
+    store.commit({"current": Write(history.current_table(first), bucket_by="material_id")})
+    merged = history.merge_current(store.read("current"), batches.where(F.col("source_file") == XLSX))
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    stored_side = plan[plan.index("FullOuter"):plan.index("Bucketed: true")]
+    assert "Exchange" not in stored_side
+    store.commit({"current": Write(merged, bucket_by="material_id")})
+    columns = history.CURRENT_COLUMNS
+    want = history.current_table(batches).select(*columns).collect()
+    assert sorted(store.read("current").select(*columns).collect()) == sorted(want)
+    # An earlier version stays readable, and reading leaves nothing behind in the catalog.
+    assert sorted(r.material_id for r in store.read("current", at=1).collect()) == [1, 3]
+    assert not [t.name for t in spark.catalog.listTables() if t.name.startswith("ledgerline_")]
+
+
 def test_latest_snapshot_skips_exports_without_keys(spark, scratch):
     names = ["export_02_09_2024.xlsx", "export_09_09_2024.xlsx", "export_16_09_2024.xlsx"]
     files = [export_file(n, dt.datetime(2024, 9, 20)) for n in names]
