@@ -5,8 +5,9 @@ m small collections of r values are computed and every *pair* of collections for
 key, so m(m-1)/2 tables need only rm values: about the square root of the work.
 
 Candidates never appear as all pairs of a bucket.  Each bucket first compares its members
-with its most central one.  Pairs that are still unconnected after that are compared only if
-their sizes and the shingles no other candidate has allow the required similarity at all.
+with its most central one.  Texts that are still unconnected after that are compared only if
+they share one of their rarest shingles, as similar texts must, and if their sizes and the
+shingles no other candidate has allow the required similarity at all.
 """
 
 from __future__ import annotations
@@ -27,7 +28,6 @@ from ledgerline.operators.common import bounded_broadcast
 
 ROWS = 2
 MAX_MISS = 2e-4
-CLASSES = 64
 
 
 def collection_count(similarity: float, rows: int = ROWS, max_miss: float = MAX_MISS) -> int:
@@ -143,34 +143,31 @@ def _links(docs: DataFrame, signed: DataFrame, nodes: DataFrame, members: DataFr
     # What its centre didn't connect: members of one bucket that lie in different components.
     joined = rows.join(components(first), "node", "left").withColumn("component", F.coalesce("component", "node"))
     split = joined.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    open_rows = stored(joined.join(split.select("key"), "key"), "open_buckets")
-    open_rows = open_rows.join(_profiles(sets.join(open_rows.select("node").distinct(), "node")), "node")
-    other = open_rows.selectExpr("key", "node AS other", "n AS other_n", "m AS other_m",
-                                 "component AS other_component", "profile AS other_profile")
-    common = "aggregate(zip_with(profile, other_profile, (x, y) -> least(x, y)), 0, (s, x) -> s + x)"
-    rest = (open_rows.join(other, "key")
-            .where(f"node > other AND component <> other_component AND {able} "
-                   f"AND {common} * {100 + percent} >= {percent} * (n + other_n)")
-            .selectExpr("node AS a", "other AS b").distinct())
+    still_open = stored(joined.join(split.select("key"), "key").select("node", "n", "m", "component").distinct(), "open_texts")
+    rare = stored(_rarest_shingles(sets.join(still_open, "node"), percent), "rare_shingles")
+    # Components meet first, so texts that are connected already are never paired.
+    held = rare.select("shingle", "component").distinct()
+    meeting = held.join(held.withColumnRenamed("component", "other_component"), "shingle").where("component < other_component")
+    other = rare.selectExpr("shingle", "node AS other", "n AS other_n", "m AS other_m", "component AS other_component")
+    rest = (meeting.join(rare, ["shingle", "component"]).join(other, ["shingle", "other_component"]).where(able)
+            .selectExpr("greatest(node, other) AS a", "least(node, other) AS b").distinct())
     return first.union(_verified(rest, sets, percent))
 
 
-def _profiles(sets: DataFrame) -> DataFrame:
-    """(node, profile): shingles that another of these texts has too, counted in ``CLASSES`` hash classes.
+def _rarest_shingles(texts: DataFrame, percent: int) -> DataFrame:
+    """Per text its rarest shingles, as many as a similar text can't do without.
 
-    Two texts can't share more of a class than the smaller count, which bounds their
-    similarity closely without comparing the sets.
+    With all shingles ordered by the number of ``texts`` that have them, a text of n shingles
+    shares at least one of its first n - ceil(similarity * n) + 1 with the first ones of every
+    similar text.  Shingles that no other text has come first and are left out.
     """
-    def profile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = [np.setdiff1d(s, [] if a is None else a) % CLASSES for s, a in zip(batch["shingles"], batch["alone"], strict=True)]
-            yield pd.DataFrame({"node": batch["node"], "profile": [np.bincount(r.astype(np.int64), minlength=CLASSES) for r in rows]})
-
-    alone = (sets.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
-             .agg(F.count("*").alias("texts"), F.min("node").alias("node")).where("texts = 1")
-             .groupBy("node").agg(F.collect_list("shingle").alias("alone")))
-    return sets.join(alone, "node", "left").select("node", "shingles", "alone").mapInPandas(
-        profile, "node long, profile array<int>")
+    rows = texts.select("node", F.explode("shingles").alias("shingle"))
+    shared = rows.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
+    ordered = (rows.join(shared, "shingle").groupBy("node")
+               .agg(F.sort_array(F.collect_list(F.struct("texts", "shingle"))).alias("shared")))
+    needed = f"CAST(greatest(0, size(shared) - ceil({percent} * n / 100) + 1) AS int)"
+    return (texts.drop("shingles").join(ordered, "node")
+            .selectExpr("node", "n", "m", "component", f"explode(slice(shared, 1, {needed}).shingle) AS shingle"))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
