@@ -4,10 +4,10 @@ A plain banded index with L tables of 2r hash values each computes 2rL MinHash v
 m small collections of r values are computed and every *pair* of collections forms a table
 key, so m(m-1)/2 tables need only rm values: about the square root of the work.
 
-Candidates never appear as all pairs of a bucket.  Each bucket first compares its members
-with its most central one.  Texts that are still unconnected after that are compared only if
-they share one of their rarest shingles, as similar texts must, and if their sizes and the
-shingles no other candidate has allow the required similarity at all.
+Each bucket first compares its members with its most central one.  Texts of one bucket that are
+still unconnected after that meet in tiles of bounded size.  There a short parity map of each
+set bounds the similarity from above, so only pairs that may well be similar leave a tile and
+have their full sets compared.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +29,11 @@ from ledgerline.operators.common import bounded_broadcast
 
 ROWS = 2
 MAX_MISS = 2e-4
+PARITY_BITS = 2048
+# Texts of one part of a bucket; a tile holds one part or two.
+TILE = 256
+# Tiles sent to a Python worker at once, each of up to 150 kB.
+TILES_AT_ONCE = 200
 
 
 def collection_count(similarity: float, rows: int = ROWS, max_miss: float = MAX_MISS) -> int:
@@ -61,16 +67,26 @@ def signatures(docs: DataFrame, words: int, collections: int) -> DataFrame:
         sketch, "doc_id long, n_shingles long, digest binary, keys array<long>")
 
 
+def parity_map(shingles: np.ndarray) -> bytes:
+    """One bit per residue of the hashes, set if an odd number of shingles has it.
+
+    The bits in which two maps differ are at most as many as the shingles only one set has.
+    """
+    odd = np.bincount((shingles % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).tobytes()
+
+
 def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
-    """Digest and full shingle set of every document."""
+    """Digest, full shingle set and parity map of every document."""
     def full(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), 500):
                 sets = [shingle_set(byte_codes(utf8(t), fold=True), words) for t in batch["text"][at:at + 500]]
                 yield pd.DataFrame({"digest": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets],
-                                    "shingles": [s.view(np.int64) for s in sets]})
+                                    "shingles": [s.view(np.int64) for s in sets],
+                                    "parity": [parity_map(s) for s in sets]})
 
-    return docs.select("text").mapInPandas(full, "digest binary, shingles array<long>")
+    return docs.select("text").mapInPandas(full, "digest binary, shingles array<long>, parity binary")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -121,12 +137,12 @@ def _members(nodes: DataFrame, collections: int) -> DataFrame:
 def _links(docs: DataFrame, signed: DataFrame, nodes: DataFrame, members: DataFrame, words: int,
            percent: int) -> DataFrame:
     found = members.select("node").distinct()
-    wanted = stored(nodes.join(found, "node").select("node", "digest", "n", "some_id"), "candidates")
+    wanted = stored(nodes.join(found, "node").select("node", "digest", "n", "keys", "some_id"), "candidates")
     texts = with_ids(docs.where("doc_id IS NOT NULL"), wanted.withColumnRenamed("some_id", "doc_id"))
     if wanted.where("some_id IS NULL").limit(1).count():
         texts = texts.unionByName(docs.where("doc_id IS NULL"))
     sets = stored(shingle_sets(texts, words).join(wanted.select("digest", "node"), "digest")
-                  .dropDuplicates(["node"]).select("node", "shingles"), "sets")
+                  .dropDuplicates(["node"]).select("node", "shingles", "parity"), "sets")
     # Shingles that no other candidate has can't be shared, so they bound every similarity.
     alone = (sets.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
              .agg(F.count("*").alias("texts"), F.min("node").alias("node")).where("texts = 1")
@@ -141,33 +157,50 @@ def _links(docs: DataFrame, signed: DataFrame, nodes: DataFrame, members: DataFr
                              .selectExpr("greatest(node, centre) AS a", "least(node, centre) AS b").distinct(),
                              sets, percent), "first_links")
     # What its centre didn't connect: members of one bucket that lie in different components.
-    joined = rows.join(components(first), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    known = components(first)
+    joined = rows.join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
     split = joined.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
     still_open = stored(joined.join(split.select("key"), "key").select("node", "n", "m", "component").distinct(), "open_texts")
-    rare = stored(_rarest_shingles(sets.join(still_open, "node"), percent), "rare_shingles")
-    # Components meet first, so texts that are connected already are never paired.
-    held = rare.select("shingle", "component").distinct()
-    meeting = held.join(held.withColumnRenamed("component", "other_component"), "shingle").where("component < other_component")
-    other = rare.selectExpr("shingle", "node AS other", "n AS other_n", "m AS other_m", "component AS other_component")
-    rest = (meeting.join(rare, ["shingle", "component"]).join(other, ["shingle", "other_component"]).where(able)
-            .selectExpr("greatest(node, other) AS a", "least(node, other) AS b").distinct())
-    return first.union(_verified(rest, sets, percent))
-
-
-def _rarest_shingles(texts: DataFrame, percent: int) -> DataFrame:
-    """Per text its rarest shingles, as many as a similar text can't do without.
-
-    With all shingles ordered by the number of ``texts`` that have them, a text of n shingles
-    shares at least one of its first n - ceil(similarity * n) + 1 with the first ones of every
-    similar text.  Shingles that no other text has come first and are left out.
+    described = still_open.join(wanted.select("node", "keys"), "node").join(sets.select("node", "parity"), "node")
+    rest = stored(_close_pairs(described, percent), "close_pairs", TILES_AT_ONCE)
+    return known.selectExpr("node AS a", "component AS b").union(_verified(rest, sets, percent))
+
+
+def _close_pairs(texts: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of different components that share a collection key and may be similar.
+
+    Texts that share a key are dealt to parts of about ``TILE``, and every two parts meet in a
+    tile.  Similar sets differ in few shingles, so their parity maps differ in as few bits.
     """
-    rows = texts.select("node", F.explode("shingles").alias("shingle"))
-    shared = rows.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
-    ordered = (rows.join(shared, "shingle").groupBy("node")
-               .agg(F.sort_array(F.collect_list(F.struct("texts", "shingle"))).alias("shared")))
-    needed = f"CAST(greatest(0, size(shared) - ceil({percent} * n / 100) + 1) AS int)"
-    return (texts.drop("shingles").join(ordered, "node")
-            .selectExpr("node", "n", "m", "component", f"explode(slice(shared, 1, {needed}).shingle) AS shingle"))
+    rows = texts.select(F.posexplode("keys").alias("collection", "key"), "node", "n", "m", "component", "parity")
+    groups = (rows.groupBy("collection", "key")
+              .agg(F.count("*").alias("size"), F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
+              .selectExpr("collection", "key", f"CAST(ceil(size / {TILE}) AS int) AS parts"))
+    dealt = (rows.join(groups, ["collection", "key"]).withColumn("part", F.expr("pmod(hash(node), parts)"))
+             .withColumn("other", F.expr("explode(sequence(0, parts - 1))")))
+    tiles = (dealt.groupBy("collection", "key", F.least("part", "other").alias("p"), F.greatest("part", "other").alias("q"))
+             .agg(F.collect_list(F.struct("node", "n", "m", "component", "part", "parity")).alias("texts")))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for tile, p, q in zip(batch.column("texts"), batch.column("p").to_pylist(), batch.column("q").to_pylist()):
+                a, b = _close_in_tile(tile.values, p == q, percent)
+                yield pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b))], ["a", "b"])
+
+    return tiles.select("p", "q", "texts").mapInArrow(compare, "a long, b long").distinct()
+
+
+def _close_in_tile(texts: pa.StructArray, one_part: bool, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    node, n, m, component, part = (texts.field(c).to_numpy(zero_copy_only=False)
+                                   for c in ("node", "n", "m", "component", "part"))
+    both = n[:, None] + n
+    able = (np.minimum(m[:, None], m) * (100 + percent) >= percent * both) & (component[:, None] != component)
+    a, b = np.nonzero(np.triu(able if one_part else able & (part[:, None] != part), 1))
+    maps = np.frombuffer(b"".join(texts.field("parity").to_pylist()), np.uint64).reshape(len(node), -1)
+    close = [np.bitwise_count(maps[a[i:i + 10_000]] ^ maps[b[i:i + 10_000]]).sum(axis=1, dtype=np.int64)
+             for i in range(0, len(a), 10_000)]
+    near = np.concatenate([np.zeros(0, np.int64), *close]) * (100 + percent) <= (100 - percent) * both[a, b]
+    return node[a[near]], node[b[near]]
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

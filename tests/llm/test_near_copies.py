@@ -3,10 +3,12 @@
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 
+from ledgerline.llm import near_copies
 from ledgerline.llm.components import components
-from ledgerline.llm.near_copies import document_classes, one_of_each
+from ledgerline.llm.near_copies import document_classes, one_of_each, parity_map
 
 SCHEMA = "doc_id long, text string, Key string"
 
@@ -60,6 +62,26 @@ def test_classes_equal_all_pairs(spark, n, similarity):
     assert sorted(tuple(r) for r in got) == expected(rows, n, round(100 * similarity))
 
 
+def test_parts_of_a_bucket_all_meet(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "TILE", 4)
+    rows = family(seed=5, size=90)
+    got = document_classes(spark.createDataFrame(rows, SCHEMA), 3, 0.85).collect()
+    assert sorted(tuple(r) for r in got) == expected(rows, 3, 85)
+
+
+def test_unlike_copies_of_one_text_are_not_paired(spark):
+    """Copies that differ too much share most shingles, yet none of their pairs is left to compare."""
+    r = np.random.default_rng(1)
+    original = r.integers(0, 1 << 62, 200)
+    sets = [np.unique(np.concatenate([r.permutation(original)[:150], r.integers(0, 1 << 62, 20)])).astype(np.uint64)
+            for _ in range(40)]
+    texts = spark.createDataFrame([(i, len(s), len(s), i, [7], bytearray(parity_map(s))) for i, s in enumerate(sets)],
+                                  "node long, n long, m long, component long, keys array<long>, parity binary")
+    assert near_copies._close_pairs(texts, 85).count() == 0
+    again = texts.union(texts.where("node = 3").selectExpr("node + 100", "n", "m", "component + 100", "keys", "parity"))
+    assert [tuple(p) for p in near_copies._close_pairs(again, 85).collect()] == [(103, 3)]
+
+
 def test_one_document_of_each_class_stays(spark):
     rows = family(size=12) + [(1, family(size=1)[0][1], "x"), (None, "no id here", None)]
     left = one_of_each(spark.createDataFrame(rows, SCHEMA))
