@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from ledgerline import jobs
 from ledgerline.operators import history
-from ledgerline.operators.batches import clean_batches, validate_export_batch
+from ledgerline.operators.batches import clean_batches, split_repeats, validate_export_batch
+from ledgerline.operators.common import maybe_in
 from ledgerline.operators.prepare import DuplicateMappingError, checked_lookup
 from ledgerline.plans.store import TableStore, Write
 from tests.small_tables import export_file, export_row, make_tables
@@ -64,6 +65,22 @@ def test_null_token_and_null_are_one_row(spark):
     assert clean_batches(tables).count() == 1
 
 
+def test_many_repeating_keys_leave_single_rows_apart(odd):
+    apart = split_repeats(odd.export_rows, repeat_limit=0)
+    assert {(r.source_file, r.material_id) for r in apart.single.collect()} == {(CSV, 3), (XLSX, 3), (XLSX, 5)}
+    assert {(r.material_id, r["_copies"]) for r in apart.repeated.collect()} == {(1, 2), (2, 1), (4, 1)}
+
+
+def test_first_rows_are_picked_before_the_shuffle(odd):
+    batches = clean_batches(odd)
+    first = history.first_batches(batches)
+    picked = maybe_in(batches, first, ["material_id", "batch_no"]).where("_maybe")
+    assert sorted((r.source_file, r.material_id) for r in picked.collect()) == [(CSV, 1), (CSV, 3), (XLSX, 5)]
+    columns = ("source_file", "title", "faculty", "export_date")
+    assert (sorted(history.archive_rows(batches, first, columns).collect())
+            == sorted(history.archive_table(batches, columns=columns).collect()))
+
+
 def test_repeated_department_fails(spark):
     mapping = spark.createDataFrame([("Dept A", "FAC"), ("Dept A", "OTHER")], "department string, faculty string")
     with pytest.raises(DuplicateMappingError):
