@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from ledgerline.functions.columns import group_label
 from ledgerline.operators import history
@@ -47,24 +48,28 @@ def withdraw_export(store: TableStore, tables: Tables, source_file: str, profile
         return spark.createDataFrame([], EFFECT_SCHEMA)
     withdrawn = [source_file, *withdrawn_files(store)]
     rows = tables.export_rows
-    touched = rows.where((F.col("source_file") == source_file) & F.col(key).isNotNull()).select(key).distinct()
-    # Rows are validated per file and key, so other keys' rows aren't needed.
+    touched = rows.where((F.col("source_file") == source_file) & F.col(key).isNotNull()).select(key).distinct().persist()
     ingested_files = [r.source_file for r in ingested.select("source_file").collect() if r.source_file not in withdrawn]
-    others = rows.where(F.col("source_file").isin(ingested_files)).join(touched, key, "left_semi").select(*rows.columns)
-    rest = clean_batches(tables, profile, validate_rows(normalize_null_tokens(others), profile), ordered_files(tables)).persist()
-    folded = {"current": history.current_table(rest, profile), "item_history": history.history_table(rest, profile),
-              "archive": history.archive_table(rest, profile, ARCHIVE_STORED)}
+    others = rows.where(F.col("source_file").isin(ingested_files))
+    validation = validate_rows(normalize_null_tokens(others), profile).persist()
+    rest = clean_batches(tables, profile, validation, ordered_files(tables))
+    # The few columns that a fold needs are shuffled for all keys; whole rows only for the touched ones.
+    first = history.first_batches(rest, profile).join(touched, key, "left_semi")
+    archive = history.archive_rows(rest, first, ARCHIVE_STORED, profile).persist(StorageLevel.MEMORY_AND_DISK)
+    folded = {"current": history.current_table(rest, profile).join(touched, key, "left_semi"),
+              "item_history": history.history_table(rest, profile).join(touched, key, "left_semi"), "archive": archive}
     before = {name: store.read(name) for name in folded}
     writes = {name: Write(before[name].join(touched, key, "left_anti").unionByName(new)) for name, new in folded.items()}
     writes["current"].bucket_by = key
     lists, from_here = store.read("worklists"), F.col("source_file") == source_file
-    relisted = folded["archive"].join(lists.where(from_here).select(key), key, "left_semi").withColumn("group", group_label("faculty"))
+    relisted = archive.join(lists.where(from_here).select(key), key, "left_semi").withColumn("group", group_label("faculty"))
     writes["worklists"] = Write(lists.where(~from_here).unionByName(relisted), "replace", ("group",))
     writes["quarantine"] = Write(store.read("quarantine").where(~from_here))
     writes["ingested"] = Write(ingested.where(~from_here))
     writes["withdrawn"] = Write(spark.createDataFrame([(source_file,)], "source_file string"), "append")
     store.commit(writes)
-    rest.unpersist()
+    archive.unpersist()
+    validation.unpersist()
     effects = None
     for name, columns in COMPARED.items():
         part = changed_keys(before[name].join(touched, key, "left_semi"), store.read(name).join(touched, key, "left_semi"), columns, key)
