@@ -108,8 +108,11 @@ def archive_rows(batches: DataFrame, first: DataFrame, columns: tuple[str, ...],
 
     Whole rows are wide and most are not a key's first, so those are left out before the shuffle.
     """
-    pair = [profile.key, "batch_no"]
-    rows = maybe_in(batches, first, pair).where("_maybe").join(first, pair, "left_semi")
+    # The join is by key alone, so later joins by key find the rows in place.  No row is from a
+    # batch before its key's first.
+    firsts = first.select(F.col(profile.key).alias("_key"), F.col("batch_no").alias("_first_no"))
+    rows = maybe_in(batches, first, [profile.key, "batch_no"]).where("_maybe").join(
+        firsts, (F.col(profile.key) == F.col("_key")) & (F.col("batch_no") <= F.col("_first_no")), "left_semi")
     return rows.select(profile.key, order_key().alias("_first"), *[c for c in columns if c != profile.key])
 
 

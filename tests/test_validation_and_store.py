@@ -1,6 +1,7 @@
 """Validation of odd export rows, the lookup check, and the versioned store."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -126,3 +127,16 @@ def test_latest_snapshot_skips_exports_without_keys(spark, scratch):
         getattr(tables, name).write.parquet(f"{scratch}/in/{name}.parquet")
     got = jobs.latest_snapshot_rows(spark, f"{scratch}/in", work_dir=f"{scratch}/out")
     assert sorted((r.material_id, r.title) for r in got.collect()) == [(1, "a"), (1, "b")]
+
+
+def test_joins_by_key_find_archived_rows_in_place(spark, odd):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        batches = clean_batches(odd)
+        rows = history.archive_rows(batches, history.first_batches(batches), ("title",))
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "hashpartitioning(material_id" in plan
+    assert not re.search(r"hashpartitioning\(material_id#\d+L?, batch_no", plan)
