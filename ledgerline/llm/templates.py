@@ -133,8 +133,8 @@ def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Data
     found = lines.join(templates, ["leaf", "line"])
     first = (found.groupBy("leaf", "template").agg(F.count_distinct("doc_id").alias("n"), F.min("doc_id").alias("first"))
              .where(f"n >= {min_documents}").select("leaf", "template", "first"))
-    return (found.join(first, ["leaf", "template"]).where("doc_id > first")
-            .groupBy("doc_id").agg(F.collect_set("line").alias("lines")))
+    return stored(found.join(first, ["leaf", "template"]).where("doc_id > first")
+                  .groupBy("doc_id").agg(F.collect_set("line").alias("lines")), "recurring_lines")
 
 
 def without_lines(text: str | None, dropped: np.ndarray) -> tuple[str | None, int]:
