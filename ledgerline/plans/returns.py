@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.storagelevel import StorageLevel
 
 from ledgerline.functions.headers import normalized_names, restore_columns
 from ledgerline.operators import history, review
-from ledgerline.operators.batches import clean_batches
+from ledgerline.operators.batches import clean_batches, validate_export_batch
 from ledgerline.plans.store import TableStore, Write
 from ledgerline.profile import ENTRY_COLUMNS, ENTRY_TAB, EXPORT_HEADERS
 from ledgerline.sources.tables import EXPORT_COLUMNS, Tables
@@ -33,14 +34,21 @@ def returned_sheets(decoded: DataFrame, listing: DataFrame, folder: str) -> tupl
 
 def collect_returns(store: TableStore, tables: Tables, folder: str) -> DataFrame:
     """Read the worksheets under ``folder``, store the import sheet, and tell what became of each returned item."""
-    decoded = decode_workbooks(store.spark, folder)
-    files, rows = returned_sheets(decoded, tables.sheet_files, folder)
+    # Parsing workbooks is slow, so they are parsed once.
+    store.commit({"decoded": Write(decode_workbooks(store.spark, folder))})
+    files, rows = returned_sheets(store.read("decoded"), tables.sheet_files, folder)
     store.commit({"sheet_files": Write(files), "sheet_edits": Write(rows)})
     files, rows = store.read("sheet_files"), store.read("sheet_edits")
-    batches, chosen = clean_batches(tables), review.chosen_edits(files, rows)
-    sheet = review.import_rows(history.archive_table(batches), chosen, EXPORT_COLUMNS)
+    validation = validate_export_batch(tables).persist()
+    batches = clean_batches(tables, validation=validation)
+    chosen = review.chosen_edits(files, rows).persist(StorageLevel.MEMORY_AND_DISK)
+    # Only returned items are sent, so the others' export rows stay where they are.
+    returned = history.first_batches(batches).join(chosen.select("material_id"), "material_id", "left_semi")
+    sheet = review.import_rows(history.archive_rows(batches, returned, tuple(batches.columns)), chosen, EXPORT_COLUMNS)
     store.commit({
         "refused_sheets": Write(review.validate_sheets(files, rows).where("NOT valid")),
         "import_sheet": Write(restore_columns(sheet, dict(zip(normalized_names(EXPORT_HEADERS), EXPORT_HEADERS)))),
         "outcomes": Write(review.review_outcomes(batches, chosen))})
+    for kept in (chosen, validation):
+        kept.unpersist()
     return store.read("outcomes")
